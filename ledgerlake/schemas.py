@@ -40,8 +40,24 @@ class Feed:
         return [f.name for f in self.schema.fields]
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(),
+    "TIMESTAMP": T.TimestampType(),
+    "DATE": T.DateType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """Schema from 'name TYPE, name TYPE, ...' (simple types only, all nullable)."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 DEPOSIT = Feed(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_FORMAT = "parquet"
@@ -24,15 +25,22 @@ CSV_WRITE_OPTIONS = {
     "quoteAll": "false",
     "emptyValue": '""',
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
+# A quoted empty field ("") is read as this marker and turned back into '',
+# so that it stays apart from an unquoted empty field, which is NULL.
+EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
@@ -73,7 +81,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def import_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``export_csv`` with the table's schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    fixed = {
+        f.name: F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return raw.withColumns(fixed)
 
 
 def publish(df: DataFrame, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
