@@ -9,11 +9,13 @@ derived in the same plan, so Spark reads only the columns a question uses.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import coerce
-from ledgerlake.jobs import refresh
+from ledgerlake.jobs import incremental, refresh
 from ledgerlake.operators import clean, quality, scd
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans.model import Ledger
@@ -25,9 +27,11 @@ from ledgerlake.schemas import (
     FACT_TRANSACTIONS,
     FEEDS,
     INGEST_ORDER,
+    SRC_FILE,
 )
 from ledgerlake.session import configure, dataset_store
 from ledgerlake.sources import tables
+from ledgerlake.sources.landed import arrival_date
 
 # A user with logins in the landed data, used when no user is given.
 DEFAULT_USER = "cc0d212c8cdd22fb2a8fea25c9d46e75"
@@ -434,3 +438,57 @@ def serving_table_publish(spark: SparkSession, tables_dir: str, name: str = "dim
     """Publish the entity dimension as a catalog table and read it by name."""
     path = f"{_store(spark, tables_dir)}/published/{name}"
     return tables.publish(ledger(spark, tables_dir).dim_entity(), name, path)
+
+
+LOOKBACK = dt.timedelta(days=2)
+
+
+def _replayed(spark: SparkSession, tables_dir: str, feed_name: str, lookback=dt.timedelta(0)) -> incremental.Replay:
+    lg = ledger(spark, tables_dir)
+    feed = FEEDS[feed_name]
+    rows = incremental.coerced_batches(lg.landed(feed_name), feed)
+    return incremental.replay(spark, rows, feed.keys, lookback)
+
+
+def _write_loaded(spark: SparkSession, tables_dir: str, name: str, result: incremental.Replay, feed_name: str) -> DataFrame:
+    store = _store(spark, tables_dir)
+    path = f"{store}/incremental/{name}"
+    tables.write_table(result.appended.select(*FEEDS[feed_name].columns), path)
+    tables.write_table(result.marks, f"{store}/incremental/{name}_watermarks")
+    return tables.read_table(spark, path)
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver deposits as loaded day by day behind the watermark (late rows are missed)."""
+    return _write_loaded(spark, tables_dir, "silver_deposit", _replayed(spark, tables_dir, "deposit"), "deposit")
+
+
+def incremental_load_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver deposits loaded day by day with a two-day look-back behind the watermark."""
+    result = _replayed(spark, tables_dir, "deposit", LOOKBACK)
+    return _write_loaded(spark, tables_dir, "silver_deposit_lookback", result, "deposit")
+
+
+def watermark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest event time loaded per feed, after loading every batch with the watermark rule."""
+    store = _store(spark, tables_dir)
+    out = None
+    for name in ("deposit", "withdrawals", "event", "user_level"):
+        result = _replayed(spark, tables_dir, name)
+        history = result.marks.select(F.lit(name).alias("dataset"), "*")
+        tables.write_table(history, f"{store}/incremental/watermark_history/{name}")
+        part = incremental.final_watermark(tables.read_table(spark, f"{store}/incremental/watermark_history/{name}"), name)
+        out = part if out is None else out.unionByName(part)
+    path = f"{store}/incremental/watermark"
+    tables.write_table(out, path)
+    return tables.read_table(spark, path)
+
+
+def late_rows_missed_by_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver deposits that the watermark load never took, with the day their kept row arrived."""
+    lg = ledger(spark, tables_dir)
+    conformed = clean.conform_to_schema(lg.landed("deposit"), DEPOSIT.schema)
+    kept = clean.keep_first(conformed, DEPOSIT.keys)
+    loaded = incremental_load(spark, tables_dir).select("id")
+    missed = kept.join(loaded, kept["id"].eqNullSafe(loaded["id"]), "left_anti")
+    return missed.select("id", "event_timestamp", arrival_date(SRC_FILE).alias("arrival_date"))
