@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import coerce
-from ledgerlake.jobs import incremental, refresh
+from ledgerlake.jobs import dimension, incremental, refresh
 from ledgerlake.operators import clean, quality, scd
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans.model import Ledger
@@ -492,3 +492,21 @@ def late_rows_missed_by_watermark(spark: SparkSession, tables_dir: str) -> DataF
     loaded = incremental_load(spark, tables_dir).select("id")
     missed = kept.join(loaded, kept["id"].eqNullSafe(loaded["id"]), "left_anti")
     return missed.select("id", "event_timestamp", arrival_date(SRC_FILE).alias("arrival_date"))
+
+
+def _merged_dimension(spark: SparkSession, tables_dir: str, end_rule: str, name: str) -> DataFrame:
+    lg = ledger(spark, tables_dir)
+    dim = dimension.backfill(lg.silver("user_id"), lg.silver("user_level"), end_rule)
+    path = f"{_store(spark, tables_dir)}/merged/{name}"
+    tables.write_table(dim, path)
+    return tables.read_table(spark, path)
+
+
+def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored dimension after merging every arrival day of registrations and level events."""
+    return _merged_dimension(spark, tables_dir, scd.NEXT_START, "dim_entity")
+
+
+def scd2_merge_day_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``scd2_merge``, with a replaced version ending the day before its successor starts."""
+    return _merged_dimension(spark, tables_dir, scd.DAY_BEFORE, "dim_entity_day_before")
