@@ -25,6 +25,7 @@ class Feed:
     landed_table: str  # name of the landed (bronze) table
     schema: T.StructType  # silver schema, in column order
     keys: tuple[str, ...]  # deduplication key of the silver table
+    landing_folder: str  # folder of its landing files: landing/<folder>/dt=YYYY-MM-DD/*.csv
     time_column: str | None = "event_timestamp"
 
     @property
@@ -68,6 +69,7 @@ DEPOSIT = Feed(
         "currency STRING, tx_status STRING"
     ),
     ("id",),
+    "deposit",
 )
 WITHDRAWALS = Feed(
     "withdrawals",
@@ -77,19 +79,22 @@ WITHDRAWALS = Feed(
         "interface STRING, currency STRING, tx_status STRING"
     ),
     ("id",),
+    "withdrawal",
 )
 EVENT = Feed(
     "event",
     "user_event_feed",
     _schema("id BIGINT, event_timestamp TIMESTAMP, user_id STRING, event_name STRING"),
     ("id",),
+    "event",
 )
-USER_ID = Feed("user_id", "user_registry", _schema("user_id STRING"), ("user_id",), None)
+USER_ID = Feed("user_id", "user_registry", _schema("user_id STRING"), ("user_id",), "user_id", None)
 USER_LEVEL = Feed(
     "user_level",
     "level_feed",
     _schema("user_id STRING, jurisdiction STRING, level INT, event_timestamp TIMESTAMP"),
     ("user_id", "event_timestamp"),
+    "user_level",
 )
 
 FEEDS: dict[str, Feed] = {f.name: f for f in (DEPOSIT, WITHDRAWALS, EVENT, USER_ID, USER_LEVEL)}
