@@ -115,12 +115,24 @@ def read_landing(spark: SparkSession, base: str, feed: Feed, path: str | None =
     return with_landing_position(_restore_empty(raw, feed.columns))
 
 
-def stream_landing(spark: SparkSession, base: str, feed: Feed, files_per_batch: int = 64) -> DataFrame:
+def stream_landing(spark: SparkSession, base: str, feed: Feed, files_per_batch: int = 200) -> DataFrame:
     """Landing files of one feed as a stream of text rows, oldest arrival first.
 
     Line numbers need whole files, so they are added per micro-batch with
-    ``with_landing_position`` (every file falls in exactly one micro-batch).
+    ``position_batch`` (every file falls in exactly one micro-batch).
     """
+    if len(feed.columns) == 1:
+        lines = (
+            spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.csv")
+            .text(feed_landing_path(base, feed))
+        )
+        return lines.select(
+            F.col("value"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+        )
     raw = (
         spark.readStream.options(**READ_OPTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -134,3 +146,15 @@ def stream_landing(spark: SparkSession, base: str, feed: Feed, files_per_batch:
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
+
+
+def position_batch(batch: DataFrame, feed: Feed) -> DataFrame:
+    """Rows of one micro-batch of ``stream_landing`` with their landing position."""
+    positioned = with_landing_position(
+        batch.withColumn("_pos", F.monotonically_increasing_id()), first_line=1 if len(feed.columns) == 1 else 2
+    )
+    if len(feed.columns) == 1:
+        return positioned.where(F.col("line_no") > 1).select(
+            *INGEST_ORDER, _unquote(F.col("value")).alias(feed.columns[0])
+        )
+    return positioned

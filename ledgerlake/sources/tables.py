@@ -57,7 +57,8 @@ def write_table(
     """Write ``df`` to ``path``, replacing what was there."""
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Replace only the partitions present in ``df``.
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
 
 
