@@ -16,11 +16,15 @@ SQL_DIR = Path(__file__).with_name("sql")
 PRELUDE = "ledger_tables"
 
 
+def with_prelude(body: str) -> str:
+    """A final SELECT over the ledger tables, made into one complete statement."""
+    prelude = (SQL_DIR / f"{PRELUDE}.sql").read_text().strip().rstrip(";")
+    return f"{prelude}\n{body.strip().rstrip(';')}"
+
+
 def statement(name: str) -> str:
     """Complete DuckDB statement for one query."""
-    prelude = (SQL_DIR / f"{PRELUDE}.sql").read_text().strip().rstrip(";")
-    body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
-    return f"{prelude}\n{body}"
+    return with_prelude((SQL_DIR / f"{name}.sql").read_text())
 
 
 def statements() -> dict[str, str]:
