@@ -9,22 +9,16 @@ reaches the shuffle as one row per map task, never as one huge group.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
+from pyspark import SparkContext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.coerce import (
-    common_layout_instant,
-    in_common_layout,
-    instant_from_parts,
-    instant_parts,
-    to_amount,
-    to_instant,
-    to_text,
-    to_whole_number,
-)
+from ledgerlake.functions.coerce import to_amount, to_instant, to_text, to_whole_number
 from ledgerlake.schemas import FEEDS, INGEST_ORDER, Feed
 
 
@@ -32,18 +26,7 @@ class SchemaMismatch(ValueError):
     """A declared column is missing or has a type the coercer cannot produce."""
 
 
-def _split_step(column: Column, data_type: T.DataType) -> Column | None:
-    """First of two steps: split text that needs parsing (one regex pass).
-
-    Times in the common layout are read by position and skip the split.
-    """
-    if isinstance(data_type, T.TimestampType):
-        return F.when(~in_common_layout(column), instant_parts(column))
-    return None
-
-
-def _value_step(column: Column, parts: Column | None, data_type: T.DataType) -> Column:
-    """Second step: the typed value, from the split pieces or the text itself."""
+def _coercion(column: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.LongType):
         return to_whole_number(column, "bigint")
     if isinstance(data_type, T.IntegerType):
@@ -53,16 +36,36 @@ def _value_step(column: Column, parts: Column | None, data_type: T.DataType) ->
     if isinstance(data_type, T.StringType):
         return to_text(column)
     if isinstance(data_type, T.TimestampType):
-        if parts is None:
-            return to_instant(column)
-        return F.when(in_common_layout(column), common_layout_instant(column)).otherwise(instant_from_parts(parts))
+        return to_instant(column)
     raise SchemaMismatch(f"unsupported declared type {data_type.simpleString()}")
 
 
+@functools.lru_cache(maxsize=512)
+def _named_coercion(name: str, type_name: str, context: int) -> Column:
+    return _coercion(F.col(name), _TYPES_BY_NAME[type_name])
+
+
+_TYPES_BY_NAME = {
+    t.simpleString(): t for t in (T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampType())
+}
+
+
+def _context() -> int:
+    active = SparkContext._active_spark_context
+    return id(active) if active is not None else 0
+
+
 def coerce_column(column: Column | str, data_type: T.DataType) -> Column:
-    """Coercion of one landed text column to a declared type, as one expression."""
+    """Coercion of one landed text column to a declared type, as one expression.
+
+    Expressions for named columns are built once per session and reused:
+    each is a few hundred nodes, and building one costs a round trip to the
+    JVM per node.
+    """
+    if isinstance(column, str) and data_type.simpleString() in _TYPES_BY_NAME:
+        return _named_coercion(column, data_type.simpleString(), _context())
     c = F.col(column) if isinstance(column, str) else column
-    return _value_step(c, _split_step(c, data_type), data_type)
+    return _coercion(c, data_type)
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -75,18 +78,10 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SchemaMismatch(f"declared columns missing from input: {missing}")
-    for f in schema.fields:
-        _value_step(F.col(f.name), F.lit(None), f.dataType)
-    # Two projections: the text is split once per row, then every piece is
-    # read from a column instead of re-running the regular expression.
-    split = {f"_parts_{f.name}": _split_step(F.col(f.name), f.dataType) for f in schema.fields}
-    split = {k: v for k, v in split.items() if v is not None}
-    staged = df.withColumns(split)
-    typed = {
-        f.name: _value_step(F.col(f.name), F.col(f"_parts_{f.name}") if f"_parts_{f.name}" in split else None, f.dataType)
-        for f in schema.fields
-    }
-    return staged.withColumns(typed).drop(*split)
+    unsupported = [f for f in schema.fields if f.dataType.simpleString() not in _TYPES_BY_NAME]
+    if unsupported:
+        raise SchemaMismatch(f"unsupported declared type {unsupported[0].dataType.simpleString()}")
+    return df.withColumns({f.name: coerce_column(f.name, f.dataType) for f in schema.fields})
 
 
 def keep_first(

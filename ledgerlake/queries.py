@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlake.functions import coerce
 from ledgerlake.jobs import dimension, incremental, refresh
 from ledgerlake.operators import clean, quality, scd
 from ledgerlake.plans import analytics as A
@@ -222,35 +222,35 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.keep_first(conformed, DEPOSIT.keys).select(*INGEST_ORDER, *DEPOSIT.columns)
 
 
-def _coerced_values(lg: Ledger, feeds, column: str, coerce_fn) -> DataFrame:
+def _coerced_values(lg: Ledger, feeds, column: str, data_type) -> DataFrame:
     """Raw text and coerced value of one column, for every landed row of some feeds."""
     out = None
     for name in feeds:
         part = lg.landed(name).select(*INGEST_ORDER, F.col(column).alias("raw"))
-        part = part.withColumn("value", coerce_fn(F.col("raw")))
+        part = part.withColumn("value", clean.coerce_column("raw", data_type))
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def coerce_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed transaction and event id, as text and as a 64-bit integer."""
-    return _coerced_values(ledger(spark, tables_dir), ("deposit", "withdrawals", "event"), "id", coerce.to_whole_number)
+    return _coerced_values(ledger(spark, tables_dir), ("deposit", "withdrawals", "event"), "id", T.LongType())
 
 
 def coerce_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed deposit and withdrawal amount, as text and as a double."""
-    return _coerced_values(ledger(spark, tables_dir), ("deposit", "withdrawals"), "amount", coerce.to_amount)
+    return _coerced_values(ledger(spark, tables_dir), ("deposit", "withdrawals"), "amount", T.DoubleType())
 
 
 def coerce_string(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed user key, as text and with NULL turned into ''."""
-    return _coerced_values(ledger(spark, tables_dir), tuple(FEEDS), "user_id", coerce.to_text)
+    return _coerced_values(ledger(spark, tables_dir), tuple(FEEDS), "user_id", T.StringType())
 
 
 def standardize_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed event time, as text and as a UTC timestamp."""
     timed = tuple(name for name, feed in FEEDS.items() if feed.time_column)
-    return _coerced_values(ledger(spark, tables_dir), timed, "event_timestamp", coerce.to_instant)
+    return _coerced_values(ledger(spark, tables_dir), timed, "event_timestamp", T.TimestampType())
 
 
 def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

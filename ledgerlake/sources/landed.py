@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlake.schemas import FEEDS, INGEST_ORDER, SRC_FILE, Feed
+from ledgerlake.schemas import FEEDS, LINE_NO, SRC_FILE, Feed
 
 # Arrival date of a landing file: landing/<feed>/dt=YYYY-MM-DD/<file>.
 ARRIVAL_DATE_PATTERN = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -20,10 +21,31 @@ def landed_path(tables_dir: str, feed: Feed) -> str:
     return f"{tables_dir.rstrip('/')}/{feed.landed_table}.parquet"
 
 
+def landed_schema(feed: Feed) -> T.StructType:
+    """Landing position plus every data field as text."""
+    return T.StructType(
+        [T.StructField(SRC_FILE, T.StringType()), T.StructField(LINE_NO, T.LongType())]
+        + [T.StructField(c, T.StringType()) for c in feed.columns]
+    )
+
+
 def read_landed(spark: SparkSession, tables_dir: str, feed: Feed | str) -> DataFrame:
-    """Landed rows of one feed, stored as a Parquet table in ``tables_dir``."""
+    """Landed rows of one feed, stored as a Parquet table in ``tables_dir``.
+
+    The schema is declared, so no file footer is read to infer it. A table
+    that arrives in fewer splits than the cluster has cores (one large file
+    with a single row group) is spread over the cores first, because every
+    row is then parsed by CPU-heavy coercion; a table in many files is read
+    as it is.
+    """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    return spark.read.parquet(landed_path(tables_dir, feed)).select(*INGEST_ORDER, *feed.columns)
+    df = spark.read.schema(landed_schema(feed)).parquet(landed_path(tables_dir, feed))
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect: no RDD view; read as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def arrival_date(src_file: Column | str = SRC_FILE) -> Column:
