@@ -216,3 +216,11 @@ def on_utc_day(ts: Column | str, day) -> Column:
     """
     start = utc_day_start(day)
     return (_col(ts) >= start) & (_col(ts) < start + F.expr("INTERVAL 1 DAY"))
+
+
+def timestamp_literal(value) -> Column:
+    """A UTC timestamp literal from a datetime (read as UTC wall time) or ISO text."""
+    if isinstance(value, Column):
+        return value
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp")

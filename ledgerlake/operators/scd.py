@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.coerce import utc_date
+from ledgerlake.functions.coerce import timestamp_literal, utc_date
 from ledgerlake.schemas import DIM_ENTITY
 
 # End date of a version that is still open.
@@ -102,7 +102,7 @@ def fill_defaults(dim: DataFrame, users: DataFrame) -> DataFrame:
         "entity_type": F.lit("unknown"),
         "jurisdiction": F.lit("unknown"),
         "user_level": F.lit(0),
-        "event_timestamp": F.lit(dt.datetime(1970, 1, 1)).cast("timestamp"),
+        "event_timestamp": timestamp_literal(dt.datetime(1970, 1, 1)),
         "start_date": F.lit(dt.date(1970, 1, 1)),
         "end_date": F.lit(OPEN_END),
         "is_current": F.lit(False),
@@ -127,7 +127,7 @@ def as_of(dim: DataFrame, instant) -> DataFrame:
     A grouped maximum over (event time, attributes): partial aggregation on
     the map side keeps a busy entity to one row per task before the shuffle.
     """
-    at = F.lit(instant).cast("timestamp") if not isinstance(instant, Column) else instant
+    at = timestamp_literal(instant)
     latest = F.max(F.struct("event_timestamp", "jurisdiction", "user_level")).alias("v")
     return (
         dim.where(F.col("event_timestamp") <= at)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.coerce import on_utc_day, utc_date, utc_day_start
+from ledgerlake.functions.coerce import on_utc_day, timestamp_literal, utc_date, utc_day_start
 from ledgerlake.operators import facts, scd
 
 # Defaults of the parameterised questions.
@@ -29,7 +29,7 @@ LOGIN = "login"
 
 
 def _ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp")
+    return timestamp_literal(value)
 
 
 def active_users_on_day(fact: DataFrame, day=DEFAULT_DAY) -> DataFrame:
@@ -39,8 +39,12 @@ def active_users_on_day(fact: DataFrame, day=DEFAULT_DAY) -> DataFrame:
 
 
 def users_without_deposit(users: DataFrame, fact: DataFrame) -> DataFrame:
-    """Registered users that no deposit row names."""
-    depositors = facts.facts_of_type(fact, facts.DEPOSIT).select(F.col("entity_id").alias("user_id"))
+    """Registered users that no deposit row names.
+
+    Depositors are made distinct first (partial aggregation on the map side),
+    so a hot account reaches the anti join as one row, not as its deposits.
+    """
+    depositors = facts.facts_of_type(fact, facts.DEPOSIT).select(F.col("entity_id").alias("user_id")).distinct()
     return users.select("user_id").join(depositors, "user_id", "left_anti")
 
 
