@@ -7,7 +7,9 @@ version's event, and the last version is current.
 
 Plans: a semi join on ``user_id`` and a ``lead`` window partitioned by the
 timeline key. Both need the rows clustered by user, so Spark shuffles the
-level rows once and the window reuses that partitioning.
+level rows once and the window reuses that partitioning. A timeline too
+long for one task is cut into ordered chunks instead (see
+``operators.timeline``).
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.coerce import timestamp_literal, utc_date
+from ledgerlake.operators.timeline import MAX_TIMELINE_ROWS, next_in_timeline
 from ledgerlake.schemas import DIM_ENTITY
 
 # End date of a version that is still open.
@@ -61,11 +64,10 @@ def close_versions(
     versions: DataFrame,
     timeline: Sequence[str] = PER_USER,
     end_rule: str = NEXT_START,
+    max_timeline_rows: int = MAX_TIMELINE_ROWS,
 ) -> DataFrame:
     """Validity dates and current flag for each version of each timeline."""
-    w = Window.partitionBy(*timeline).orderBy("event_timestamp")
-    next_ts = F.lead("event_timestamp").over(w)
-    with_next = versions.withColumn("_next_ts", next_ts)
+    with_next = next_in_timeline(versions, timeline, "event_timestamp", "_next_ts", max_timeline_rows)
     return with_next.select(
         "entity_id",
         "entity_type",
@@ -137,21 +139,15 @@ def as_of(dim: DataFrame, instant) -> DataFrame:
     )
 
 
-def version_spans(dim: DataFrame) -> DataFrame:
+def version_spans(dim: DataFrame, max_timeline_rows: int = MAX_TIMELINE_ROWS) -> DataFrame:
     """Each version with the event time of its successor in the per-user timeline.
 
     Spans are half-open, ``[event_timestamp, next_timestamp)``, and cover the
     whole timeline from the first version on, so any instant falls in at
     most one span. Computed from event times, never from the cut dates.
     """
-    w = Window.partitionBy("entity_id").orderBy("event_timestamp")
-    return dim.select(
-        "entity_id",
-        "jurisdiction",
-        "user_level",
-        "event_timestamp",
-        F.lead("event_timestamp").over(w).alias("next_timestamp"),
-    )
+    spans = dim.select("entity_id", "jurisdiction", "user_level", "event_timestamp")
+    return next_in_timeline(spans, ("entity_id",), "event_timestamp", "next_timestamp", max_timeline_rows)
 
 
 def at_time_of(facts: DataFrame, dim: DataFrame) -> DataFrame:

@@ -1,0 +1,58 @@
+"""The next event of a timeline, even when one timeline is very long.
+
+A ``lead`` window partitioned by the timeline key sends each timeline to
+one task. That is the right plan while timelines are short, but one key
+holding a large share of the rows would make one task do that share of the
+work. ``next_in_timeline`` counts the longest timeline first (one
+aggregation, partial on the map side) and, above a bound, cuts the rows
+into ordered chunks with range partitioning: each chunk is small, the lead
+is taken inside chunks, and the last row of each chunk takes the first
+time of the next chunk of its timeline from a small per-chunk table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Longest timeline still handled by one task of the plain window.
+MAX_TIMELINE_ROWS = 5_000_000
+
+
+def _plain(df: DataFrame, keys: Sequence[str], order: str, out: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(order)
+    return df.withColumn(out, F.lead(order).over(w))
+
+
+def _chunked(df: DataFrame, keys: Sequence[str], order: str, out: str, chunks: int) -> DataFrame:
+    ranged = df.repartitionByRange(chunks, *[F.col(k) for k in keys], F.col(order)).withColumn(
+        "_chunk", F.spark_partition_id()
+    )
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    led = ranged.withColumn(out, F.lead(order).over(inside))
+    firsts = ranged.groupBy(*keys, "_chunk").agg(F.min(order).alias("_chunk_first"))
+    following = Window.partitionBy(*keys).orderBy("_chunk")
+    carry = firsts.withColumn("_next_first", F.lead("_chunk_first").over(following)).drop("_chunk_first")
+    joined = led.join(carry, [*keys, "_chunk"], "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_next_first"))).drop("_chunk", "_next_first")
+
+
+def next_in_timeline(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    out: str,
+    max_rows: int = MAX_TIMELINE_ROWS,
+) -> DataFrame:
+    """Add ``out``: the ``order`` value of the next row of the same timeline (NULL for the last).
+
+    ``order`` must be unique within a timeline and not NULL.
+    """
+    longest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if longest <= max_rows:
+        return _plain(df, keys, order, out)
+    spark = df.sparkSession
+    chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-longest // max_rows) * 4)
+    return _chunked(df, keys, order, out, chunks)
