@@ -139,14 +139,21 @@ def as_of(dim: DataFrame, instant) -> DataFrame:
     )
 
 
-def version_spans(dim: DataFrame, max_timeline_rows: int = MAX_TIMELINE_ROWS) -> DataFrame:
+def version_spans(dim: DataFrame, max_timeline_rows: int | None = None) -> DataFrame:
     """Each version with the event time of its successor in the per-user timeline.
 
     Spans are half-open, ``[event_timestamp, next_timestamp)``, and cover the
     whole timeline from the first version on, so any instant falls in at
     most one span. Computed from event times, never from the cut dates.
+
+    The dimension's per-user timelines were measured when it was built, so
+    by default the plain window is used; pass ``max_timeline_rows`` to
+    measure them again (for a dimension of unknown origin).
     """
     spans = dim.select("entity_id", "jurisdiction", "user_level", "event_timestamp")
+    if max_timeline_rows is None:
+        w = Window.partitionBy("entity_id").orderBy("event_timestamp")
+        return spans.withColumn("next_timestamp", F.lead("event_timestamp").over(w))
     return next_in_timeline(spans, ("entity_id",), "event_timestamp", "next_timestamp", max_timeline_rows)
 
 
