@@ -105,12 +105,32 @@ def failing(rule: Rule, c: Column) -> Column:
 
 
 def validate_table(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
-    """One report row per rule of one table."""
+    """One report row per rule of one table.
+
+    With at most one uniqueness rule, the whole suite is one shuffle: rows
+    are grouped by the unique column (partial aggregation on the map side
+    keeps a hot value to one row per task), every other rule is counted per
+    group, and a second aggregation adds the groups up.
+    """
     present = set(df.columns)
     scalar = [r for r in rules if r.kind in (NOT_NULL, BETWEEN, IN_SET) and r.column in present]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(failing(r, F.col(r.column))).alias(f"_r{i}") for i, r in enumerate(scalar)]
-    counts = df.agg(*aggs)
+    unique = [r for r in rules if r.kind == UNIQUE and r.column in present]
+
+    partial = [F.count(F.lit(1)).alias("_rows")]
+    partial += [F.count_if(failing(r, F.col(r.column))).alias(f"_r{i}") for i, r in enumerate(scalar)]
+    if len(unique) == 1:
+        u = unique[0].column
+        per_value = df.groupBy(u).agg(*partial)
+        repeated = F.when(F.col(u).isNotNull() & (F.col("_rows") > 1), F.col("_rows"))
+        counts = per_value.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"),
+            *[F.coalesce(F.sum(f"_r{i}"), F.lit(0)).alias(f"_r{i}") for i in range(len(scalar))],
+            F.coalesce(F.sum(repeated), F.lit(0)).alias(f"_u_{u}"),
+        )
+        separate = []
+    else:
+        counts = df.agg(*partial)
+        separate = unique
 
     def report_row(rule: Rule, unexpected: Column) -> Column:
         return F.struct(
@@ -125,25 +145,25 @@ def validate_table(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFram
             rows.append(report_row(rule, F.lit(None)))
         elif rule.kind == COLUMN_EXISTS:
             rows.append(report_row(rule, F.lit(0)))
-        elif rule.kind != UNIQUE:
+        elif rule.kind == UNIQUE:
+            if rule not in separate:
+                rows.append(report_row(rule, F.col(f"_u_{rule.column}")))
+        else:
             rows.append(report_row(rule, F.col(f"_r{scalar.index(rule)}")))
     report = None
     if rows:
-        report = counts.select(F.col("_rows").alias("row_count"), F.inline(F.array(*rows)))
+        report = counts.select(F.col("_rows").cast("bigint").alias("row_count"), F.inline(F.array(*rows)))
 
-    for rule in rules:
-        if rule.kind == UNIQUE and rule.column in present:
-            # Count per value first (partial aggregation keeps a hot value to
-            # one row per task), then add up the rows of repeated values.
-            per_value = df.groupBy(rule.column).agg(F.count(F.lit(1)).alias("_n"))
-            repeated = F.when(F.col(rule.column).isNotNull() & (F.col("_n") > 1), F.col("_n"))
-            part = per_value.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-                F.lit(rule.kind).alias("rule"),
-                F.lit(rule.column).alias("column_name"),
-                F.coalesce(F.sum(repeated), F.lit(0)).cast("bigint").alias("unexpected_count"),
-            )
-            report = part if report is None else report.unionByName(part)
+    for rule in separate:
+        per_value = df.groupBy(rule.column).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = F.when(F.col(rule.column).isNotNull() & (F.col("_n") > 1), F.col("_n"))
+        part = per_value.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.lit(rule.kind).alias("rule"),
+            F.lit(rule.column).alias("column_name"),
+            F.coalesce(F.sum(repeated), F.lit(0)).cast("bigint").alias("unexpected_count"),
+        )
+        report = part if report is None else report.unionByName(part)
 
     return report.select(
         F.lit(table).alias("table_name"),
