@@ -16,10 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.jobs import landing
+from ledgerlake.jobs import dimension, landing
+from ledgerlake.jobs.keyed import EPOCH, append_winners, read_keyed
 from ledgerlake.operators import calendar, clean, facts, scd
 from ledgerlake.schemas import FEEDS
 from ledgerlake.sources import tables
+from ledgerlake.sources.landed import arrival_date
+from ledgerlake.sources.landing import read_landing
 
 GOLD_TABLES = ("fact_transactions", "dim_entity", "dim_date")
 
@@ -110,11 +113,6 @@ def refresh_batch(spark: SparkSession, base: str, store_dir: str, days: Sequence
     silver rows they come from, and the entity dimension is merged with the
     days' registrations and level events.
     """
-    from ledgerlake.jobs import dimension
-    from ledgerlake.sources.landing import read_landing
-    from ledgerlake.sources.landed import arrival_date
-    from ledgerlake.streaming.ingest import EPOCH, append_winners
-
     landed = {}
     for name, feed in FEEDS.items():
         paths = _existing(spark, _landing_files_of(base, feed, days))
@@ -167,9 +165,6 @@ def refresh_batch(spark: SparkSession, base: str, store_dir: str, days: Sequence
 
 def stored_table_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Row counts of the silver and gold tables kept by ``run_daily_refresh``."""
-    from ledgerlake.jobs import dimension
-    from ledgerlake.streaming.ingest import read_keyed
-
     counts = []
     for feed in FEEDS.values():
         path = f"{store_dir}/silver/{feed.silver_table}"
