@@ -103,6 +103,9 @@ def replay(
     the lineage stays one round deep.
     """
     ensure_checkpoint_dir(spark)
+    # Coerced once: every round reads the checkpointed rows instead of
+    # parsing the landed text again.
+    rows = rows.checkpoint()
     batches = rows.select(BATCH).distinct().checkpoint()
     marks = batches.select(BATCH, F.lit(None).cast("timestamp").alias("mark_before")).checkpoint()
     for rounds in range(1, MAX_ROUNDS + 1):

@@ -89,21 +89,6 @@ def table_counts(spark: SparkSession, store_dir: str, names: Sequence[str], fmt:
     return out
 
 
-def _landing_files_of(base: str, feed, days) -> list[str]:
-    return [f"{base.rstrip('/')}/landing/{feed.landing_folder}/dt={d}" for d in days]
-
-
-def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            out.append(p)
-    return out
-
-
 def refresh_batch(spark: SparkSession, base: str, store_dir: str, days: Sequence, batch_id: int) -> None:
     """Land, merge and extend every table with the files of some arrival days.
 
@@ -115,17 +100,13 @@ def refresh_batch(spark: SparkSession, base: str, store_dir: str, days: Sequence
     """
     landed = {}
     for name, feed in FEEDS.items():
-        paths = _existing(spark, _landing_files_of(base, feed, days))
-        if not paths:
-            landed[name] = None
-            continue
-        rows = read_landing(spark, base, feed, path=paths)
-        tables.write_table(
-            rows.withColumn("dt", arrival_date("src_file")), f"{store_dir}/bronze/{feed.bronze_table}", partition_by=["dt"]
-        )
-        landed[name] = tables.read_table(spark, f"{store_dir}/bronze/{feed.bronze_table}").where(
-            F.col("dt").isin(list(days))
-        ).drop("dt")
+        seen = Observation(f"{feed.bronze_table}_{batch_id}")
+        rows = read_landing(spark, base, feed, days=days).observe(seen, F.count(F.lit(1)).alias("rows"))
+        bronze = f"{store_dir}/bronze/{feed.bronze_table}"
+        tables.write_table(rows.withColumn("dt", arrival_date("src_file")), bronze, partition_by=["dt"])
+        landed[name] = None
+        if seen.get["rows"]:
+            landed[name] = tables.read_table(spark, bronze).where(F.col("dt").isin(list(days))).drop("dt")
     for name, kind in (("deposit", facts.DEPOSIT), ("withdrawals", facts.WITHDRAWAL)):
         if landed[name] is None:
             continue
@@ -169,8 +150,7 @@ def stored_table_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     for feed in FEEDS.values():
         path = f"{store_dir}/silver/{feed.silver_table}"
         if feed.name in ("deposit", "withdrawals", "event"):
-            present = _existing(spark, [path])
-            n = read_keyed(spark, path, feed.keys, feed.columns).count() if present else 0
+            n = read_keyed(spark, path, feed.keys, feed.columns).count() if tables.table_exists(spark, path) else 0
             counts.append((feed.silver_table, n))
     state_dir = f"{store_dir}/gold/dim_entity_state"
     done = dimension.committed_days(spark, state_dir)

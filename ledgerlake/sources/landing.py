@@ -76,37 +76,46 @@ def _unquote(line) -> F.Column:
     return F.when(line == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(line)
 
 
-def _read_single_column(spark: SparkSession, src: str, feed: Feed) -> DataFrame:
+def _day_filter(df: DataFrame, days) -> DataFrame:
+    """Keep some arrival days; ``dt`` is a partition column, so other days' files are never listed."""
+    if days is None:
+        return df
+    return df.where(F.col("dt").isin([str(d) for d in days]))
+
+
+def _read_single_column(spark: SparkSession, base: str, feed: Feed, days=None) -> DataFrame:
     """A one-column feed read line by line: a NULL value is an empty line, which
     the CSV reader would skip."""
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .text(src)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
+    root = feed_landing_path(base, feed)
+    lines = spark.read.option("pathGlobFilter", "*.csv").option("basePath", root).text(root)
+    lines = _day_filter(lines, days).select(
+        F.col("value"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
     located = with_landing_position(lines, first_line=1)
     return located.where(F.col("line_no") > 1).select(*INGEST_ORDER, _unquote(F.col("value")).alias(feed.columns[0]))
 
 
-def read_landing(spark: SparkSession, base: str, feed: Feed, path: str | None = None) -> DataFrame:
-    """All landed rows of one feed as text, with landing position."""
-    src = path or feed_landing_path(base, feed)
+def read_landing(spark: SparkSession, base: str, feed: Feed, days=None) -> DataFrame:
+    """Landed rows of one feed as text, with landing position.
+
+    ``days`` limits the read to some arrival days: the ``dt=`` folders are
+    partitions, so the filter prunes whole folders before any file is opened.
+    """
     if len(feed.columns) == 1:
-        return _read_single_column(spark, src, feed)
+        return _read_single_column(spark, base, feed, days)
+    root = feed_landing_path(base, feed)
+    schema = T.StructType(text_schema(feed).fields + [T.StructField("dt", T.StringType())])
     raw = (
         spark.read.options(**READ_OPTIONS)
-        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .schema(text_schema(feed))
-        .csv(src)
+        .option("basePath", root)
+        .schema(schema)
+        .csv(root)
     )
-    raw = raw.select(
+    raw = _day_filter(raw, days).select(
         *feed.columns,
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -67,12 +67,18 @@ def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Dat
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A table was written completely at ``path`` (its commit marker exists)."""
+    """A table has been written at ``path``: the folder holds data files or partition folders.
+
+    Writes commit by renaming finished files into place, so a visible entry
+    only appears once a write has committed.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(p):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
 
 def export_csv(df: DataFrame, path: str) -> None:
