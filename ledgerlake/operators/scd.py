@@ -157,13 +157,37 @@ def version_spans(dim: DataFrame, max_timeline_rows: int | None = None) -> DataF
     return next_in_timeline(spans, ("entity_id",), "event_timestamp", "next_timestamp", max_timeline_rows)
 
 
-def at_time_of(facts: DataFrame, dim: DataFrame) -> DataFrame:
+# An entity with more facts than this is split over several join tasks.
+HOT_ENTITY_ROWS = 1_000_000
+SALTS = 16
+
+
+def hot_entities(facts: DataFrame, min_rows: int) -> list:
+    """Entities with more than ``min_rows`` facts.
+
+    One grouped count, partial on the map side; at most ``rows / min_rows``
+    entities can qualify, so the list is small.
+    """
+    counted = facts.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counted.where(F.col("_n") > min_rows).select("entity_id").collect()]
+
+
+def at_time_of(
+    facts: DataFrame,
+    dim: DataFrame,
+    hot_entity_rows: int | None = HOT_ENTITY_ROWS,
+    salts: int = SALTS,
+    hot: list | None = None,
+) -> DataFrame:
     """Attach to each fact the version its entity held at the fact's time.
 
     An equi join on the entity plus a range condition on time. Facts with a
     NULL time or made before the entity's first version get no match and
-    are dropped. Adaptive execution splits a hot entity's partition when
-    one account dominates the facts.
+    are dropped. Facts of an entity with more than ``hot_entity_rows`` rows
+    are spread over ``salts`` join keys (by a hash of the whole fact row)
+    and that entity's few versions are repeated once per salt, so one
+    account's facts never meet in a single task. ``hot`` may name the hot
+    entities up front (any superset is correct); otherwise they are counted.
     """
     spans = version_spans(dim).select(
         F.col("entity_id").alias("_entity"),
@@ -178,4 +202,15 @@ def at_time_of(facts: DataFrame, dim: DataFrame) -> DataFrame:
         & (ts >= F.col("_from"))
         & (F.col("_to").isNull() | (ts < F.col("_to")))
     )
-    return facts.join(spans, cond, "inner").drop("_entity", "_from", "_to")
+    if hot is None:
+        hot = hot_entities(facts, hot_entity_rows) if hot_entity_rows is not None else []
+    if not hot:
+        return facts.join(spans, cond, "inner").drop("_entity", "_from", "_to")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
+    salted_facts = facts.withColumn("_salt", F.when(F.col("entity_id").isin(hot), salt).otherwise(F.lit(0)))
+    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
+    salted_spans = spans.withColumn(
+        "_span_salt", F.explode(F.when(F.col("_entity").isin(hot), every_salt).otherwise(F.array(F.lit(0).cast("bigint"))))
+    )
+    joined = salted_facts.join(salted_spans, cond & (F.col("_salt") == F.col("_span_salt")), "inner")
+    return joined.drop("_entity", "_from", "_to", "_salt", "_span_salt")

@@ -76,25 +76,33 @@ def avg_deposit_by_level(
     )
 
 
-def deposits_with_level(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Deposits with the jurisdiction and level their user held when they were made."""
-    return scd.at_time_of(facts.facts_of_type(fact, facts.DEPOSIT), dim)
+def deposits_with_level(fact: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
+    """Deposits with the jurisdiction and level their user held when they were made.
+
+    ``hot`` optionally names accounts with very many deposits (see
+    ``scd.at_time_of``); by default they are counted from the deposits.
+    """
+    return scd.at_time_of(facts.facts_of_type(fact, facts.DEPOSIT), dim, hot=hot)
 
 
 def avg_deposit_point_in_time(
-    fact: DataFrame, dim: DataFrame, level: int = DEFAULT_LEVEL, jurisdiction: str = DEFAULT_JURISDICTION
+    fact: DataFrame,
+    dim: DataFrame,
+    level: int = DEFAULT_LEVEL,
+    jurisdiction: str = DEFAULT_JURISDICTION,
+    hot: list | None = None,
 ) -> DataFrame:
     """Mean deposit of users who held the level and jurisdiction at the time of the deposit."""
-    held = deposits_with_level(fact, dim).where(
+    held = deposits_with_level(fact, dim, hot).where(
         (F.col("user_level") == level) & (F.col("jurisdiction") == jurisdiction)
     )
     return held.agg(F.avg("amount").alias("average_deposit"))
 
 
-def deposits_by_level_point_in_time(fact: DataFrame, dim: DataFrame) -> DataFrame:
+def deposits_by_level_point_in_time(fact: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
     """Deposit count and mean amount per jurisdiction and level held at deposit time."""
     return (
-        deposits_with_level(fact, dim)
+        deposits_with_level(fact, dim, hot)
         .groupBy("jurisdiction", "user_level")
         .agg(F.count(F.lit(1)).alias("deposit_count"), F.avg("amount").alias("average_deposit"))
     )

@@ -62,18 +62,28 @@ def avg_deposit_by_level(
     return A.avg_deposit_by_level(lg.fact_transactions, lg.dim_entity(), level, jurisdiction)
 
 
+def _hot_depositors(lg: Ledger) -> list:
+    """Accounts with very many landed deposit rows (a superset of those with many deposits).
+
+    Counted on the landed text, one column and no coercion, which is far
+    cheaper than counting the deduplicated facts.
+    """
+    landed = lg.landed("deposit").select(F.coalesce(F.col("user_id"), F.lit("")).alias("entity_id"))
+    return scd.hot_entities(landed, scd.HOT_ENTITY_ROWS)
+
+
 def avg_deposit_point_in_time(
     spark: SparkSession, tables_dir: str, level: int = A.DEFAULT_LEVEL, jurisdiction: str = A.DEFAULT_JURISDICTION
 ) -> DataFrame:
     """Mean deposit of users holding the level and jurisdiction when they deposited."""
     lg = ledger(spark, tables_dir)
-    return A.avg_deposit_point_in_time(lg.fact_transactions, lg.dim_entity(), level, jurisdiction)
+    return A.avg_deposit_point_in_time(lg.fact_transactions, lg.dim_entity(), level, jurisdiction, _hot_depositors(lg))
 
 
 def deposits_by_level_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deposit count and mean per jurisdiction and level held at deposit time."""
     lg = ledger(spark, tables_dir)
-    return A.deposits_by_level_point_in_time(lg.fact_transactions, lg.dim_entity())
+    return A.deposits_by_level_point_in_time(lg.fact_transactions, lg.dim_entity(), _hot_depositors(lg))
 
 
 def latest_level_event(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,3 +27,16 @@ def test_dimension_with_chunked_timelines(spark, small_tables):
     plain = scd.close_versions(versions)
     chunked = scd.close_versions(versions, max_timeline_rows=1)
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, chunked.collect()))
+
+
+def test_salted_point_in_time_join_equals_plain(spark, small_tables):
+    from ledgerlake import queries
+    from ledgerlake.operators import facts
+
+    lg = queries.ledger(spark, small_tables)
+    deposits = facts.facts_of_type(lg.fact_transactions, facts.DEPOSIT)
+    dim = lg.dim_entity()
+    assert scd.hot_entities(deposits, 20)
+    plain = scd.at_time_of(deposits, dim, hot_entity_rows=None)
+    salted = scd.at_time_of(deposits, dim, hot_entity_rows=20, salts=4)
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
