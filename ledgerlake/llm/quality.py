@@ -158,3 +158,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores and verdict for every document."""
     docs = read_table(spark, folder, "documents")
     return score_quality(docs, train(docs, read_table(spark, folder, "labels")))
+
+
+def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` whose quality score is 0.5 or more, with all their columns."""
+    import pandas as pd
+
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.Series:
+        full = [text or "" for text in texts]
+        _, _, both = shared.value.scores(
+            np.array([content_view(text) for text in full]),
+            np.array([page_view(*row) for row in zip(full, sources, langs)]),
+        )
+        return pd.Series((both >= 0.5) & [bool(text.strip()) for text in full])
+
+    return docs.where(good("text", "source", "lang"))

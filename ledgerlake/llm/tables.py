@@ -29,6 +29,11 @@ def save_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def send_if_small(df: DataFrame, most: int) -> DataFrame:
+    """A stored table, marked for sending to all executors if it has at most ``most`` rows."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def map_columns(df: DataFrame, columns: list[str], work: Callable, schema: str) -> DataFrame:
     """Apply ``work`` to the named columns, batch by batch.
 
