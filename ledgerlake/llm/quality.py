@@ -15,6 +15,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,8 +163,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs`` whose quality score is 0.5 or more, with all their columns."""
-    import pandas as pd
-
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
