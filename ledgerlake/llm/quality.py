@@ -55,6 +55,13 @@ def page_view(text: str, source: str | None, lang: str | None) -> np.ndarray:
     return out
 
 
+def both_views(texts, sources, langs) -> tuple[np.ndarray, np.ndarray]:
+    """The content and page features of several documents."""
+    content = [content_view(text) for text in texts]
+    page = [page_view(*row) for row in zip(texts, sources, langs)]
+    return np.array(content).reshape(-1, CHARACTERS + 5), np.array(page).reshape(-1, SOURCES + LANGUAGES + 6)
+
+
 @dataclass(frozen=True)
 class CoTraining:
     """``documents``: rows sampled for training, labelled or not. In each of
@@ -127,7 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(
         rows, ["doc_id", "quality", "text", "source", "lang"], work,
         "doc_id long, quality int, content array<float>, page array<float>",
     ).toArrow().sort_by("doc_id")
-    views = [np.array(seen[name].to_pylist(), float).reshape(len(seen), -1) for name in ("content", "page")]
+    widths = {"content": CHARACTERS + 5, "page": SOURCES + LANGUAGES + 6}
+    views = [np.array(seen[name].to_pylist(), float).reshape(-1, width) for name, width in widths.items()]
     return co_train(views, seen["quality"].to_numpy().astype(float), settings)
 
 
@@ -144,10 +152,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def work(ids: list, texts: list, sources: list, langs: list) -> dict:
         full = [text or "" for text in texts]
-        found = shared.value.scores(
-            np.array([content_view(text) for text in full]),
-            np.array([page_view(*row) for row in zip(full, sources, langs)]),
-        )
+        found = shared.value.scores(*both_views(full, sources, langs))
         some = np.array([bool(text.strip()) for text in full])
         one, two, both = (np.where(some, x, 0.0) for x in found)
         return {"doc_id": ids, "content_score": one, "page_score": two, "score": both, "kept": both >= 0.5}
@@ -168,10 +173,7 @@ def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     @F.pandas_udf("boolean")
     def good(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.Series:
         full = [text or "" for text in texts]
-        _, _, both = shared.value.scores(
-            np.array([content_view(text) for text in full]),
-            np.array([page_view(*row) for row in zip(full, sources, langs)]),
-        )
+        _, _, both = shared.value.scores(*both_views(full, sources, langs))
         return pd.Series((both >= 0.5) & [bool(text.strip()) for text in full])
 
     return docs.where(good("text", "source", "lang"))
