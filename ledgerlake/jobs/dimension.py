@@ -115,6 +115,12 @@ def read_state(spark: SparkSession, store_dir: str, day) -> DimensionState:
     )
 
 
+def state_before(spark: SparkSession, store_dir: str, day) -> DimensionState:
+    """The last stored state of an earlier batch, so that a retried batch never reads what it replaces."""
+    earlier = [done for done in committed_days(spark, store_dir) if done < day]
+    return read_state(spark, store_dir, earlier[-1]) if earlier else empty_state(spark)
+
+
 def write_state(state: DimensionState, store_dir: str, day) -> None:
     folder = _day_folder(store_dir, day)
     tables.write_table(state.dim, f"{folder}/dim")

@@ -40,10 +40,6 @@ from ledgerlake.sources import tables
 from ledgerlake.sources.landed import arrival_date
 
 BATCH = "batch_date"
-MAX_ROUNDS = 64
-# The per-batch watermark table is broadcast only below this many batches
-# (about 27 years of daily files); above it the join shuffles instead.
-BROADCAST_BATCHES = 10_000
 
 
 def coerced_batches(landed: DataFrame, feed: Feed) -> DataFrame:
@@ -64,8 +60,7 @@ def _appended(rows: DataFrame, marks: DataFrame, keys: Sequence[str], lookback:
     later candidates of the key are either later in the same batch or find
     the key already stored.
     """
-    small = marks.count() <= BROADCAST_BATCHES
-    joined = rows.join(F.broadcast(marks) if small else marks, BATCH, "left")
+    joined = rows.join(marks, BATCH, "left")
     cand = joined.where(_candidate(F.col("event_timestamp"), F.col("mark_before"), lookback)).drop("mark_before")
     return clean.keep_first(cand, keys, order=(BATCH, *INGEST_ORDER))
 
@@ -108,7 +103,10 @@ def replay(
     rows = rows.checkpoint()
     batches = rows.select(BATCH).distinct().checkpoint()
     marks = batches.select(BATCH, F.lit(None).cast("timestamp").alias("mark_before")).checkpoint()
-    for rounds in range(1, MAX_ROUNDS + 1):
+    # Each round settles the mark of one more batch at least, so this always ends.
+    rounds, changed = 0, 1
+    while changed:
+        rounds += 1
         appended = _appended(rows, marks, keys, lookback)
         new_marks = _marks_from(appended, batches).checkpoint()
         changed = (
@@ -118,10 +116,6 @@ def replay(
             .count()
         )
         marks = new_marks
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"watermarks did not settle in {MAX_ROUNDS} rounds")
     appended = _appended(rows, marks, keys, lookback)
     history = marks.join(
         appended.groupBy(BATCH).agg(F.max("event_timestamp").alias("batch_max")), BATCH, "left"
@@ -177,12 +171,15 @@ def load_batch(
     """Append one batch of coerced rows to a stored silver table with the daily rule.
 
     Reads the stored watermark first, appends, and advances the watermark
-    only after the append has been written. Returns the rows appended.
+    only after the append has been written. The mark follows from the batch's
+    rows that are stored, whichever run stored them, so a load that stopped
+    before moving the mark is completed by running it again. Returns the rows
+    appended.
     """
     mark = read_watermark(spark, watermark_path, feed.name)
     mark_col = F.lit(mark).cast("timestamp")
     cand = batch.where(_candidate(F.col("event_timestamp"), mark_col, lookback))
-    first = clean.keep_first(cand.select(*INGEST_ORDER, *feed.columns), feed.keys)
+    chosen = first = clean.keep_first(cand.select(*INGEST_ORDER, *feed.columns), feed.keys)
     if tables.table_exists(spark, table_path):
         stored = tables.read_table(spark, table_path).select(*feed.keys)
         cond = None
@@ -191,9 +188,14 @@ def load_batch(
             cond = c if cond is None else cond & c
         first = first.join(stored, cond, "left_anti")
     seen = Observation(f"{feed.name}_appended")
-    new_rows = first.select(*feed.columns).observe(seen, F.count(F.lit(1)).alias("n"), F.max("event_timestamp").alias("m"))
+    new_rows = first.select(*feed.columns).observe(seen, F.count(F.lit(1)).alias("n"))
     tables.write_table(new_rows, table_path, mode="append")
-    stats = seen.get
-    if stats["m"] is not None:
-        advance_watermark(spark, watermark_path, feed.name, stats["m"])
-    return stats["n"]
+    appended = seen.get["n"]
+    stored = tables.read_table(spark, table_path).select(*feed.keys, F.col("event_timestamp").alias("_stored_at"))
+    same = chosen["event_timestamp"] == stored["_stored_at"]
+    for k in feed.keys:
+        same = same & chosen[k].eqNullSafe(stored[k])
+    batch_max = chosen.join(stored, same, "left_semi").agg(F.max("event_timestamp")).first()[0]
+    if batch_max is not None:
+        advance_watermark(spark, watermark_path, feed.name, batch_max)
+    return appended

@@ -28,14 +28,27 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], columns: Seq
     return clean.keep_first(stored.drop(EPOCH), keys).select(*columns)
 
 
+def write_batch(df: DataFrame, path: str, epoch: int) -> DataFrame:
+    """Write a batch's rows as its own folder of a keyed table; returns them as stored.
+
+    A batch without rows leaves a readable folder as well.
+    """
+    folder = f"{path}/{EPOCH}={epoch}"
+    tables.write_table(df, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def append_winners(
     spark: SparkSession, coerced: DataFrame, keys: Sequence[str], path: str, epoch: int
 ) -> DataFrame:
-    """Append the rows of a micro-batch that may win their key; returns the appended rows."""
+    """Append the rows of a micro-batch that may win their key; returns the appended rows.
+
+    Only the folders of other batches are read, so the batch's own folder can
+    be replaced by the same job.
+    """
     first = clean.keep_first(coerced, keys)
     if tables.table_exists(spark, path):
-        # Checkpointed so the write below does not read the table it writes to.
-        stored = tables.read_table(spark, path).select(*keys, *INGEST_ORDER).checkpoint()
+        stored = tables.read_table(spark, path).where(F.col(EPOCH) != epoch).select(*keys, *INGEST_ORDER)
         stored = stored.toDF(*[f"_s_{c}" for c in stored.columns])
         cond = None
         for k in keys:
@@ -43,8 +56,4 @@ def append_winners(
             cond = c if cond is None else cond & c
         earlier = F.struct(stored["_s_src_file"], stored["_s_line_no"]) < F.struct(first["src_file"], first["line_no"])
         first = first.join(stored, cond & earlier, "left_anti")
-    out = first.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
-    tables.write_table(out, path, partition_by=[EPOCH])
-    return tables.read_table(spark, f"{path}/{EPOCH}={epoch}")
-
-
+    return write_batch(first, path, epoch)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import dimension, landing
-from ledgerlake.jobs.keyed import EPOCH, append_winners, read_keyed
+from ledgerlake.jobs.keyed import append_winners, read_keyed, write_batch
 from ledgerlake.operators import calendar, clean, facts, scd
 from ledgerlake.schemas import FEEDS
 from ledgerlake.sources import tables
@@ -121,16 +121,15 @@ def refresh_batch(spark: SparkSession, base: str, store_dir: str, days: Sequence
             "tx_status",
             "src_file",
             "line_no",
-        ).withColumn(EPOCH, F.lit(batch_id).cast("bigint"))
-        tables.write_table(fact_rows, f"{store_dir}/gold/fact_transactions/transaction_type={kind}", partition_by=[EPOCH])
+        )
+        write_batch(fact_rows, f"{store_dir}/gold/fact_transactions/transaction_type={kind}", batch_id)
     if landed["event"] is not None:
         feed = FEEDS["event"]
         append_winners(
             spark, clean.conform_to_schema(landed["event"], feed.schema), feed.keys, f"{store_dir}/silver/{feed.silver_table}", batch_id
         )
     dim_store = f"{store_dir}/gold/dim_entity_state"
-    done = dimension.committed_days(spark, dim_store)
-    state = dimension.read_state(spark, dim_store, done[-1]) if done else dimension.empty_state(spark)
+    state = dimension.state_before(spark, dim_store, batch_id)
     empty_users = spark.createDataFrame([], "src_file string, line_no bigint, user_id string")
     empty_levels = spark.createDataFrame(
         [], "src_file string, line_no bigint, user_id string, jurisdiction string, level string, event_timestamp string"
@@ -174,10 +173,11 @@ def run_daily_refresh(spark: SparkSession, base: str, store_dir: str, batches: S
     done = set()
     if tables.table_exists(spark, log):
         done = {r[0] for r in tables.read_table(spark, log).collect()}
-    for batch_id, days in enumerate(batches):
+    for days in batches:
         key = ",".join(str(d) for d in days)
         if key in done:
             continue
-        refresh_batch(spark, base, store_dir, list(days), batch_id)
+        # Named by its last arrival day, a batch keeps its folders whichever call passes it.
+        refresh_batch(spark, base, store_dir, list(days), int(f"{max(days):%Y%m%d}"))
         tables.write_table(spark.createDataFrame([(key,)], "days string"), log, mode="append")
     return stored_table_counts(spark, store_dir)

@@ -7,9 +7,8 @@ version's event, and the last version is current.
 
 Plans: a semi join on ``user_id`` and a ``lead`` window partitioned by the
 timeline key. Both need the rows clustered by user, so Spark shuffles the
-level rows once and the window reuses that partitioning. A timeline too
-long for one task is cut into ordered chunks instead (see
-``operators.timeline``).
+level rows once and the window reuses that partitioning. A user has few level
+events, however many transactions the account makes.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.coerce import timestamp_literal, utc_date
-from ledgerlake.operators.timeline import MAX_TIMELINE_ROWS, next_in_timeline
 from ledgerlake.schemas import DIM_ENTITY
 
 # End date of a version that is still open.
@@ -64,10 +62,10 @@ def close_versions(
     versions: DataFrame,
     timeline: Sequence[str] = PER_USER,
     end_rule: str = NEXT_START,
-    max_timeline_rows: int = MAX_TIMELINE_ROWS,
 ) -> DataFrame:
     """Validity dates and current flag for each version of each timeline."""
-    with_next = next_in_timeline(versions, timeline, "event_timestamp", "_next_ts", max_timeline_rows)
+    following = Window.partitionBy(*timeline).orderBy("event_timestamp")
+    with_next = versions.withColumn("_next_ts", F.lead("event_timestamp").over(following))
     return with_next.select(
         "entity_id",
         "entity_type",
@@ -139,78 +137,57 @@ def as_of(dim: DataFrame, instant) -> DataFrame:
     )
 
 
-def version_spans(dim: DataFrame, max_timeline_rows: int | None = None) -> DataFrame:
+def version_spans(dim: DataFrame) -> DataFrame:
     """Each version with the event time of its successor in the per-user timeline.
 
     Spans are half-open, ``[event_timestamp, next_timestamp)``, and cover the
     whole timeline from the first version on, so any instant falls in at
     most one span. Computed from event times, never from the cut dates.
-
-    The dimension's per-user timelines were measured when it was built, so
-    by default the plain window is used; pass ``max_timeline_rows`` to
-    measure them again (for a dimension of unknown origin).
     """
+    w = Window.partitionBy("entity_id").orderBy("event_timestamp")
     spans = dim.select("entity_id", "jurisdiction", "user_level", "event_timestamp")
-    if max_timeline_rows is None:
-        w = Window.partitionBy("entity_id").orderBy("event_timestamp")
-        return spans.withColumn("next_timestamp", F.lead("event_timestamp").over(w))
-    return next_in_timeline(spans, ("entity_id",), "event_timestamp", "next_timestamp", max_timeline_rows)
-
+    return spans.withColumn("next_timestamp", F.lead("event_timestamp").over(w))
 
-# An entity with more facts than this is split over several join tasks.
-HOT_ENTITY_ROWS = 1_000_000
-SALTS = 16
 
+def hot_entities(rows: DataFrame, shares: int) -> DataFrame:
+    """Entities that hold more than one part in ``shares`` of the rows, as (entity_id, salts).
 
-def hot_entities(facts: DataFrame, min_rows: int) -> list:
-    """Entities with more than ``min_rows`` facts.
-
-    One grouped count, partial on the map side; at most ``rows / min_rows``
-    entities can qualify, so the list is small.
+    ``salts`` is how many such parts an entity fills. Fewer than ``shares``
+    entities can qualify, whatever the number of rows.
     """
-    counted = facts.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counted.where(F.col("_n") > min_rows).select("entity_id").collect()]
+    total = max(rows.count(), 1)
+    parts = F.ceil(F.count(F.lit(1)) * shares / F.lit(total)).alias("salts")
+    return rows.groupBy("entity_id").agg(parts).where("salts > 1")
 
 
-def at_time_of(
-    facts: DataFrame,
-    dim: DataFrame,
-    hot_entity_rows: int | None = HOT_ENTITY_ROWS,
-    salts: int = SALTS,
-    hot: list | None = None,
-) -> DataFrame:
+def at_time_of(facts: DataFrame, dim: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Attach to each fact the version its entity held at the fact's time.
 
     An equi join on the entity plus a range condition on time. Facts with a
     NULL time or made before the entity's first version get no match and
-    are dropped. Facts of an entity with more than ``hot_entity_rows`` rows
-    are spread over ``salts`` join keys (by a hash of the whole fact row)
-    and that entity's few versions are repeated once per salt, so one
-    account's facts never meet in a single task. ``hot`` may name the hot
-    entities up front (any superset is correct); otherwise they are counted.
+    are dropped. ``hot`` (see ``hot_entities``) lists entities with very many
+    facts; by default they are counted. Their facts are spread over as many
+    join keys as they fill tasks, and their few versions are repeated for each.
     """
+    if hot is None:
+        hot = hot_entities(facts.select("entity_id"), int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spans = version_spans(dim).select(
-        F.col("entity_id").alias("_entity"),
+        F.col("entity_id"),
         F.col("jurisdiction"),
         F.col("user_level"),
         F.col("event_timestamp").alias("_from"),
         F.col("next_timestamp").alias("_to"),
     )
-    ts = F.col("transaction_timestamp")
-    cond = (
-        (F.col("entity_id") == F.col("_entity"))
-        & (ts >= F.col("_from"))
-        & (F.col("_to").isNull() | (ts < F.col("_to")))
+    salts = F.coalesce("salts", F.lit(1).cast("bigint"))
+    # Bounded by the number of shuffle partitions, so it may be sent to every task.
+    hot = F.broadcast(hot)
+    salted_facts = facts.join(hot, "entity_id", "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), salts)
     )
-    if hot is None:
-        hot = hot_entities(facts, hot_entity_rows) if hot_entity_rows is not None else []
-    if not hot:
-        return facts.join(spans, cond, "inner").drop("_entity", "_from", "_to")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
-    salted_facts = facts.withColumn("_salt", F.when(F.col("entity_id").isin(hot), salt).otherwise(F.lit(0)))
-    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
-    salted_spans = spans.withColumn(
-        "_span_salt", F.explode(F.when(F.col("_entity").isin(hot), every_salt).otherwise(F.array(F.lit(0).cast("bigint"))))
+    salted_spans = spans.join(hot, "entity_id", "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
     )
-    joined = salted_facts.join(salted_spans, cond & (F.col("_salt") == F.col("_span_salt")), "inner")
-    return joined.drop("_entity", "_from", "_to", "_salt", "_span_salt")
+    ts = F.col("transaction_timestamp")
+    joined = salted_facts.drop("salts").join(salted_spans.drop("salts"), ["entity_id", "_salt"])
+    held = joined.where((ts >= F.col("_from")) & (F.col("_to").isNull() | (ts < F.col("_to"))))
+    return held.select(*facts.columns, "jurisdiction", "user_level")

@@ -76,10 +76,10 @@ def avg_deposit_by_level(
     )
 
 
-def deposits_with_level(fact: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
+def deposits_with_level(fact: DataFrame, dim: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Deposits with the jurisdiction and level their user held when they were made.
 
-    ``hot`` optionally names accounts with very many deposits (see
+    ``hot`` optionally lists accounts with very many deposits (see
     ``scd.at_time_of``); by default they are counted from the deposits.
     """
     return scd.at_time_of(facts.facts_of_type(fact, facts.DEPOSIT), dim, hot=hot)
@@ -90,7 +90,7 @@ def avg_deposit_point_in_time(
     dim: DataFrame,
     level: int = DEFAULT_LEVEL,
     jurisdiction: str = DEFAULT_JURISDICTION,
-    hot: list | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Mean deposit of users who held the level and jurisdiction at the time of the deposit."""
     held = deposits_with_level(fact, dim, hot).where(
@@ -99,7 +99,7 @@ def avg_deposit_point_in_time(
     return held.agg(F.avg("amount").alias("average_deposit"))
 
 
-def deposits_by_level_point_in_time(fact: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
+def deposits_by_level_point_in_time(fact: DataFrame, dim: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Deposit count and mean amount per jurisdiction and level held at deposit time."""
     return (
         deposits_with_level(fact, dim, hot)
@@ -173,38 +173,25 @@ def login_counts_all_users(events: DataFrame, start=DEFAULT_LOGIN_WINDOW[0], end
     return inside.groupBy("user_id").agg(F.count(F.lit(1)).alias("login_count"))
 
 
-def _facts_with_silver(fact: DataFrame, silver: DataFrame, transaction_type: str, day) -> DataFrame:
-    """Facts of one type on a day joined back to their silver rows by id.
+def _transactions_on_day(silver: DataFrame, day) -> DataFrame:
+    """Silver deposits or withdrawals with an id, on one UTC day."""
+    return silver.where(F.col("id").isNotNull() & on_utc_day("event_timestamp", day))
 
-    The type filter comes first, as a deposit and a withdrawal may share an
-    id. The day's facts are small, so adaptive execution broadcasts them
-    once their real size is known.
-    """
-    on_day = facts.facts_of_type(fact, transaction_type).where(on_utc_day("transaction_timestamp", day))
-    return on_day.join(
-        silver.where(F.col("id").isNotNull()).select("id", "currency"),
-        on_day.transaction_id == F.col("id"),
-    )
 
-
-def currencies_deposited_on_day(fact: DataFrame, deposits: DataFrame, day=DEFAULT_DAY) -> DataFrame:
+def currencies_deposited_on_day(deposits: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     """Distinct currencies deposited on a UTC day."""
-    joined = _facts_with_silver(fact, deposits, facts.DEPOSIT, day)
-    return joined.agg(F.count_distinct("currency").alias("unique_currencies_deposited"))
+    return _transactions_on_day(deposits, day).agg(F.count_distinct("currency").alias("unique_currencies_deposited"))
 
 
-def currencies_withdrawn_on_day(fact: DataFrame, withdrawals: DataFrame, day=DEFAULT_DAY) -> DataFrame:
+def currencies_withdrawn_on_day(withdrawals: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     """Distinct currencies withdrawn on a UTC day."""
-    joined = _facts_with_silver(fact, withdrawals, facts.WITHDRAWAL, day)
-    return joined.agg(F.count_distinct("currency").alias("unique_currencies_withdrawn"))
+    return _transactions_on_day(withdrawals, day).agg(F.count_distinct("currency").alias("unique_currencies_withdrawn"))
 
 
-def total_deposited_on_day(
-    fact: DataFrame, deposits: DataFrame, day=DEFAULT_DAY, currency: str = DEFAULT_CURRENCY
-) -> DataFrame:
+def total_deposited_on_day(deposits: DataFrame, day=DEFAULT_DAY, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Sum of deposits in one currency on a UTC day; NULL if none."""
-    joined = _facts_with_silver(fact, deposits, facts.DEPOSIT, day).where(F.col("currency") == currency)
-    return joined.agg(F.sum("amount").alias("total_deposited"))
+    on_day = _transactions_on_day(deposits, day).where(F.col("currency") == currency)
+    return on_day.agg(F.sum("amount").alias("total_deposited"))
 
 
 def daily_active_users(fact: DataFrame) -> DataFrame:
@@ -216,17 +203,18 @@ def daily_active_users(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(fact: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Estimated active users per UTC day from HyperLogLog++ sketches.
+def approx_daily_active_users(fact: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated active users per UTC day from HyperLogLog sketches.
 
-    Each task keeps one small sketch per day instead of every distinct user,
-    so the shuffle carries sketches, not user ids. The default standard
-    error of 0.5% keeps every day within 5% with a wide margin.
+    A sketch starts as a short list and grows with the users of its day, so
+    tasks ship little for quiet days. Users are hashed first, because a sketch
+    ignores the empty string. The default standard error is under 1%.
     """
+    user = F.when(F.col("entity_id").isNotNull(), F.xxhash64("entity_id"))
     return (
         fact.where(F.col("transaction_timestamp").isNotNull())
         .groupBy(utc_date("transaction_timestamp").alias("day"))
-        .agg(F.approx_count_distinct("entity_id", relative_error).cast("double").alias("active_users_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(user, F.lit(log_buckets))).cast("double").alias("active_users_estimate"))
     )
 
 

@@ -62,14 +62,14 @@ def avg_deposit_by_level(
     return A.avg_deposit_by_level(lg.fact_transactions, lg.dim_entity(), level, jurisdiction)
 
 
-def _hot_depositors(lg: Ledger) -> list:
-    """Accounts with very many landed deposit rows (a superset of those with many deposits).
+def _hot_depositors(lg: Ledger) -> DataFrame:
+    """Accounts with a large share of the landed deposit rows.
 
     Counted on the landed text, one column and no coercion, which is far
     cheaper than counting the deduplicated facts.
     """
     landed = lg.landed("deposit").select(F.coalesce(F.col("user_id"), F.lit("")).alias("entity_id"))
-    return scd.hot_entities(landed, scd.HOT_ENTITY_ROWS)
+    return scd.hot_entities(landed, int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def avg_deposit_point_in_time(
@@ -140,22 +140,19 @@ def login_counts_all_users(
 
 def currencies_deposited_on_day(spark: SparkSession, tables_dir: str, day=A.DEFAULT_DAY) -> DataFrame:
     """Distinct currencies deposited on a UTC day."""
-    lg = ledger(spark, tables_dir)
-    return A.currencies_deposited_on_day(lg.fact_transactions, lg.silver("deposit"), day)
+    return A.currencies_deposited_on_day(ledger(spark, tables_dir).silver("deposit"), day)
 
 
 def currencies_withdrawn_on_day(spark: SparkSession, tables_dir: str, day=A.DEFAULT_DAY) -> DataFrame:
     """Distinct currencies withdrawn on a UTC day."""
-    lg = ledger(spark, tables_dir)
-    return A.currencies_withdrawn_on_day(lg.fact_transactions, lg.silver("withdrawals"), day)
+    return A.currencies_withdrawn_on_day(ledger(spark, tables_dir).silver("withdrawals"), day)
 
 
 def total_deposited_on_day(
     spark: SparkSession, tables_dir: str, day=A.DEFAULT_DAY, currency: str = A.DEFAULT_CURRENCY
 ) -> DataFrame:
     """Total deposited in one currency on a UTC day."""
-    lg = ledger(spark, tables_dir)
-    return A.total_deposited_on_day(lg.fact_transactions, lg.silver("deposit"), day, currency)
+    return A.total_deposited_on_day(ledger(spark, tables_dir).silver("deposit"), day, currency)
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,20 +32,10 @@ def landed_schema(feed: Feed) -> T.StructType:
 def read_landed(spark: SparkSession, tables_dir: str, feed: Feed | str) -> DataFrame:
     """Landed rows of one feed, stored as a Parquet table in ``tables_dir``.
 
-    The schema is declared, so no file footer is read to infer it. A table
-    that arrives in fewer splits than the cluster has cores (one large file
-    with a single row group) is spread over the cores first, because every
-    row is then parsed by CPU-heavy coercion; a table in many files is read
-    as it is.
+    The schema is declared, so no file footer is read to infer it.
     """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    df = spark.read.schema(landed_schema(feed)).parquet(landed_path(tables_dir, feed))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # Spark Connect: no RDD view; read as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return spark.read.schema(landed_schema(feed)).parquet(landed_path(tables_dir, feed))
 
 
 def arrival_date(src_file: Column | str = SRC_FILE) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import dimension
-from ledgerlake.jobs.keyed import EPOCH, append_winners, read_keyed
+from ledgerlake.jobs.keyed import EPOCH, append_winners, read_keyed, write_batch
 from ledgerlake.operators import clean, facts
 from ledgerlake.schemas import FEEDS, INGEST_ORDER, USER_ID, USER_LEVEL, Feed
 from ledgerlake.session import ensure_checkpoint_dir
@@ -86,7 +86,7 @@ def stream_facts(
                 "tx_status",
                 *INGEST_ORDER,
             )
-            tables.write_table(positioned.withColumn(EPOCH, F.lit(epoch).cast("bigint")), fact_path, partition_by=[EPOCH])
+            write_batch(positioned, fact_path, epoch)
 
         _run(
             stream_landing(spark, base, feed, files_per_batch).writeStream.foreachBatch(each),
@@ -120,8 +120,7 @@ def stream_dimension(
     both = registry.select(*shape).unionByName(levels.select(*shape))
 
     def each(batch: DataFrame, epoch: int) -> None:
-        done = dimension.committed_days(spark, store_dir)
-        state = dimension.read_state(spark, store_dir, done[-1]) if done else dimension.empty_state(spark)
+        state = dimension.state_before(spark, store_dir, epoch)
         batch_users = position_batch(batch.where(F.col("kind") == "user_id").select("value", "_path", "_block"), USER_ID)
         batch_levels = position_batch(
             batch.where(F.col("kind") == "user_level").select(*USER_LEVEL.columns, "_path", "_block"), USER_LEVEL
@@ -157,7 +156,7 @@ def stream_last_logins(
         appended = ingest_feed_batch(spark, batch, epoch, feed, silver_path)
         logins = appended.where((F.col("event_name") == "login") & F.col("event_timestamp").isNotNull())
         latest = logins.groupBy("user_id").agg(F.max("event_timestamp").alias("last_login"))
-        tables.write_table(latest.withColumn(EPOCH, F.lit(epoch).cast("bigint")), updates_path, partition_by=[EPOCH])
+        write_batch(latest, updates_path, epoch)
 
     _run(stream_landing(spark, base, feed, files_per_batch).writeStream.foreachBatch(each), checkpoint)
     events = read_keyed(spark, silver_path, feed.keys, feed.columns)

@@ -1,42 +1,24 @@
-"""The chunked next-event computation equals the plain window, including a very long timeline."""
+"""Point-in-time joins with accounts spread over several join keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from ledgerlake.operators import scd
-from ledgerlake.operators.timeline import next_in_timeline
-
-
-def test_chunked_equals_plain(spark):
-    # One made-up user holds most rows; the others have a few each.
-    hot = spark.range(0, 3000).select(F.lit("hot").alias("k"), (F.col("id") * 7).alias("t"))
-    cold = spark.range(0, 300).select((F.col("id") % 50).cast("string").alias("k"), F.col("id").alias("t"))
-    df = hot.unionByName(cold)
-    plain = next_in_timeline(df, ["k"], "t", "nxt")
-    chunked = next_in_timeline(df, ["k"], "t", "nxt", max_rows=100)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, chunked.collect()))
-    assert chunked.where(F.col("nxt").isNull()).count() == 51
-
-
-def test_dimension_with_chunked_timelines(spark, small_tables):
-    from ledgerlake import queries
-
-    lg = queries.ledger(spark, small_tables)
-    versions = scd.versions_of_registered_users(lg.silver("user_id"), lg.silver("user_level"))
-    plain = scd.close_versions(versions)
-    chunked = scd.close_versions(versions, max_timeline_rows=1)
-    assert sorted(map(repr, plain.collect())) == sorted(map(repr, chunked.collect()))
+from ledgerlake import queries
+from ledgerlake.operators import facts, scd
 
 
 def test_salted_point_in_time_join_equals_plain(spark, small_tables):
-    from ledgerlake import queries
-    from ledgerlake.operators import facts
-
     lg = queries.ledger(spark, small_tables)
     deposits = facts.facts_of_type(lg.fact_transactions, facts.DEPOSIT)
     dim = lg.dim_entity()
-    assert scd.hot_entities(deposits, 20)
-    plain = scd.at_time_of(deposits, dim, hot_entity_rows=None)
-    salted = scd.at_time_of(deposits, dim, hot_entity_rows=20, salts=4)
+    hot = scd.hot_entities(deposits, 50)
+    assert hot.count() > 0
+    plain = scd.at_time_of(deposits, dim, hot.limit(0))
+    salted = scd.at_time_of(deposits, dim, hot)
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
+
+
+def test_estimated_users_are_close_on_every_day(spark, small_tables):
+    exact = {row["day"]: row["active_users"] for row in queries.daily_active_users(spark, small_tables).collect()}
+    found = {row["day"]: row["active_users_estimate"] for row in queries.approx_daily_active_users(spark, small_tables).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[day] - exact[day]) <= 0.05 * exact[day] for day in exact)
