@@ -25,6 +25,7 @@ from ledgerlake.llm.tables import map_columns, read_table, save_table
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 24, 5
+PIVOTS = 8
 
 
 def shingle_counts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +148,8 @@ def components(links: DataFrame) -> DataFrame:
 def group_texts(members: DataFrame, bags: DataFrame) -> DataFrame:
     """Components of documents that share a bucket and are similar, as (node, root).
 
-    In each round every member of a bucket is compared with one other, the same
-    for all, so the work grows with the members and not with their pairs. Groups
+    In each round every member of a bucket is compared with the same ``PIVOTS``
+    others, so the work grows with the members and not with their pairs. Groups
     found so far need no more comparing inside. When few pairs between groups
     are left, or a round links nothing, all that are left are compared, so no
     link is lost.
@@ -172,9 +173,17 @@ def group_texts(members: DataFrame, bags: DataFrame) -> DataFrame:
             other = own.toDF("bucket", "b", "other")
             pairs = own.withColumnRenamed("node", "a").join(other, "bucket").where("a < b AND root <> other").select("a", "b")
         else:
-            pivots = own.groupBy("bucket").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(number))).alias("pivot"))
-            pairs = own.join(pivots, "bucket").where("root <> pivot.root").select(
-                F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")
+            member = F.struct("node", "root")
+            pivots = own.groupBy("bucket").agg(
+                F.array(*(F.min_by(member, F.xxhash64("node", F.lit(PIVOTS * number + k))) for k in range(PIVOTS))).alias("pivots")
+            )
+            others = F.filter("pivots", lambda other: other["root"] != F.col("root")).alias("others")
+            # The buckets of a group mostly name the same pivots: those of each node are merged before pairs are made.
+            near = own.join(pivots, "bucket").select("node", others).groupBy("node").agg(
+                F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
+            )
+            pairs = near.select("node", F.explode("others.node").alias("other")).select(
+                F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
             )
         found = save_table(verified(pairs.distinct(), bags))
         linked = not found.isEmpty()
