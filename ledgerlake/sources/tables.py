@@ -4,7 +4,7 @@ A write always replaces the whole table (or, for a partitioned table, the
 partitions present in the written DataFrame). A table is never overwritten
 by a plan that reads it: Spark would delete the input before reading it.
 Callers that update a table in place write to a new location and switch
-to it (see ``ledgerlake.jobs.state``).
+to it (see ``ledgerlake.jobs.dimension``).
 """
 
 from __future__ import annotations
