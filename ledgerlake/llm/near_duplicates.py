@@ -15,7 +15,6 @@ overlap of the multisets, and documents linked by verified pairs form a group.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
