@@ -15,7 +15,7 @@ overlap of the multisets, and documents linked by verified pairs form a group.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.shingles import MIX, WORD, WordHashes, mix, run_hashes
@@ -25,6 +25,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 24, 5
 PIVOTS = 8
+ROUNDING = 1e-6
 
 
 def shingle_counts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,54 +145,88 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (bucket, node, root) of the buckets that hold texts of more than one group."""
+    own = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    mixed = own.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return save_table(own.join(mixed.select("bucket"), "bucket"))
+
+
+def pivot_pairs(own: DataFrame, number: int) -> DataFrame:
+    """Every member of a bucket with the same ``PIVOTS`` others, which differ from round to round."""
+    member = F.struct("node", "root")
+    pivots = own.groupBy("bucket").agg(
+        F.array(*(F.min_by(member, F.xxhash64("node", F.lit(PIVOTS * number + k))) for k in range(PIVOTS))).alias("pivots")
+    )
+    others = F.filter("pivots", lambda other: other["root"] != F.col("root")).alias("others")
+    # The buckets of a group mostly name the same pivots: those of each node are merged before pairs are made.
+    near = own.join(pivots, "bucket").select("node", others).groupBy("node").agg(
+        F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
+    )
+    return near.select("node", F.explode("others.node").alias("other"))
+
+
+def rare_pairs(own: DataFrame, bags: DataFrame) -> DataFrame:
+    """All pairs of texts of different groups that can be similar, found by their rarest shingles.
+
+    Put the shingles of every text in one common order, rarest first. The first
+    shingle that two similar texts share must leave enough shingles after it for
+    the overlap they need: in the longer text it is among the first fifth, in the
+    shorter one among the first ninth. Joining these few shingles therefore loses
+    no similar pair, while what many texts share comes too late to bring them
+    together.
+    """
+    def work(nodes: list, roots: list, found: list) -> dict:
+        runs = [mark_copies(np.frombuffer(bag, np.uint64)).view(np.int64) for bag in found]
+        return {"node": nodes, "root": roots, "size": [len(text) for text in runs], "runs": runs}
+
+    texts = own.select("node", "root").distinct().join(bags, "node")
+    runs = map_columns(texts, ["node", "root", "bag"], work, "node long, root long, size long, runs array<long>")
+    runs = save_table(runs.select("node", "root", "size", F.explode("runs").alias("run")))
+    common = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    text = Window.partitionBy("node")
+    # Shingles of one text only come first in the order; they are counted, not kept.
+    after = F.count("*").over(text) - F.row_number().over(text.orderBy("n", "run")) + 1
+    rare = runs.join(common, "run").withColumn("after", after).where(F.col("after") >= SIMILAR * F.col("size") - ROUNDING)
+    early = F.col("after") >= 2 * SIMILAR / (1 + SIMILAR) * F.col("size") - ROUNDING
+    rare = save_table(rare.select("run", "node", "root", "size", "after", early.alias("early")))
+
+    # Texts of the largest group at a shingle meet only those of other groups, so no group is compared with itself.
+    largest = rare.groupBy("run", "root").agg(F.count("*").alias("n"), F.max("early").alias("early")).groupBy("run").agg(
+        F.max_by("root", "n").alias("largest"), F.count("*").alias("roots"), F.max("early").alias("early")
+    ).where("roots > 1 AND early").select("run", "largest")
+    rare = rare.join(largest, "run")
+    short = rare.where("early").withColumn("side", F.explode(F.expr("IF(root = largest, array(0), array(1, 2))")))
+    long = rare.withColumn("side", F.explode(F.expr("IF(root = largest, array(1), array(0, 2))")))
+    long = long.select("run", "side", *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "size", "after")))
+    enough = SIMILAR * (F.col("size") + F.col("other_size")) <= (1 + SIMILAR) * F.least("after", "other_after") + ROUNDING
+    pairs = short.join(long, ["run", "side"]).where((F.col("root") != F.col("other_root")) & (F.col("size") <= F.col("other_size")) & enough)
+    return pairs.select("node", F.col("other_node").alias("other"))
+
+
 def group_texts(members: DataFrame, bags: DataFrame) -> DataFrame:
     """Components of documents that share a bucket and are similar, as (node, root).
 
-    In each round every member of a bucket is compared with the same ``PIVOTS``
-    others, so the work grows with the members and not with their pairs. Groups
-    found so far need no more comparing inside. When few pairs between groups
-    are left, or a round links nothing, all that are left are compared, so no
-    link is lost.
+    Rounds of pivots join large groups with work that grows with the members and
+    not with their pairs. Once fewer than one in ten pivot pairs is similar, all
+    pairs that can still be similar are compared, so no link is lost.
     """
-    links, groups, number = None, None, 0
-    size = members.count()
+    links, number, all_left = None, 0, False
+    groups = members.select("node", F.col("node").alias("root")).limit(0)
     while True:
-        own = members.withColumn("root", F.col("node")) if groups is None else (
-            members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        )
-        parts = own.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("left"), F.count("*").alias("roots")
-        )
-        open_buckets = save_table(parts.where("roots > 1"))
-        left = open_buckets.agg(F.sum("left")).first()[0] or 0
-        if left == 0:
-            return groups if groups is not None else members.select("node", F.col("node").alias("root")).limit(0)
-        own = save_table(own.join(open_buckets.select("bucket"), "bucket"))
-        last = left <= 4 * size or number < 0
-        if last:
-            other = own.toDF("bucket", "b", "other")
-            pairs = own.withColumnRenamed("node", "a").join(other, "bucket").where("a < b AND root <> other").select("a", "b")
-        else:
-            member = F.struct("node", "root")
-            pivots = own.groupBy("bucket").agg(
-                F.array(*(F.min_by(member, F.xxhash64("node", F.lit(PIVOTS * number + k))) for k in range(PIVOTS))).alias("pivots")
-            )
-            others = F.filter("pivots", lambda other: other["root"] != F.col("root")).alias("others")
-            # The buckets of a group mostly name the same pivots: those of each node are merged before pairs are made.
-            near = own.join(pivots, "bucket").select("node", others).groupBy("node").agg(
-                F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-            )
-            pairs = near.select("node", F.explode("others.node").alias("other")).select(
-                F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-            )
-        found = save_table(verified(pairs.distinct(), bags))
-        linked = not found.isEmpty()
-        if linked:
+        own = open_members(members, groups)
+        if own.isEmpty():
+            return groups
+        pairs = rare_pairs(own, bags) if all_left else pivot_pairs(own, number)
+        pairs = save_table(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+        found = save_table(verified(pairs, bags))
+        similar = found.count()
+        if similar:
             links = found if links is None else links.union(found)
             groups = components(links)
-        if last:
-            return groups if groups is not None else members.select("node", F.col("node").alias("root")).limit(0)
-        number = number + 1 if linked else -1
+        if all_left:
+            return groups
+        number, all_left = number + 1, 10 * similar < pairs.count()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import corpus_pipeline
 from ledgerlake.llm import decontaminate, near_duplicates, repeats
 from ledgerlake.llm.tables import save_table
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -28,7 +29,11 @@ def test_repeated_windows_go_from_later_documents(odd_docs, odd_rows):
 
 
 def test_groups_match_exhaustive_comparison(spark, medium_tables, odd_docs):
-    for docs in (odd_docs, spark.read.parquet(f"{medium_tables}/documents.parquet")):
+    # Texts with a common start and ends of their own: overlaps lie on both sides of the limit.
+    alike = [(k, prose(200, 200) + " " + prose(300 + k, 14 + k % 12)) for k in range(150)]
+    alike += [(1000 + k, prose(400, 90) + " " + prose(500 + k % 3, 12)) for k in range(40)]
+    alike = spark.createDataFrame(alike, "doc_id long, text string")
+    for docs in (odd_docs, alike, spark.read.parquet(f"{medium_tables}/documents.parquet")):
         bags = {}
         for row in docs.select("doc_id", "text").collect():
             words = WORD.findall(row["text"] or "")
