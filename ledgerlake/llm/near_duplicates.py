@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shingles import MIX, WORD, WordHashes, mix, run_hashes
+from ledgerlake.llm.shingles import MIX, mix, run_hashes, word_hashes
 from ledgerlake.llm.tables import map_columns, read_table, save_table
 
 SHINGLE = 5
@@ -50,28 +50,30 @@ def bag_min_hash(texts: list[tuple[np.ndarray, np.ndarray]], registers: int) ->
     seed = mix(element[pick] + level.astype(np.uint64) * MIX[0])
 
     first = np.full(len(texts) * registers, np.inf)
-    time, count = np.zeros(len(pick)), np.zeros(len(pick), np.uint64)
-    active = np.arange(len(pick))
+    time, active = np.zeros(len(pick)), np.arange(len(pick))
+    drawn, more = 0, 1
     while len(active):
-        count[active] += np.uint64(1)
-        draw = mix(seed[active] + count[active] * MIX[0])
-        time[active] -= np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2**53) / width[active]
+        # Few elements need many points, so each turn draws twice as many of them as the last.
+        number = np.arange(drawn + 1, drawn + more + 1, dtype=np.uint64)
+        draw = mix(seed[active, None] + number * MIX[0])
+        waits = -np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2**53) / width[active, None]
+        times = time[active, None] + np.cumsum(waits, axis=1)
+        time[active] = times[:, -1]
         draw = mix(draw)
         register = ((draw >> np.uint64(32)) % np.uint64(registers)).astype(np.int64)
-        height = low[active] + width[active] * ((draw & np.uint64(0xFFFFFFFF)).astype(float) / 2**32)
-        counts = height < weight[active]
-        np.minimum.at(first, (owner[active] * registers + register)[counts], time[active][counts])
+        height = low[active, None] + width[active, None] * ((draw & np.uint64(0xFFFFFFFF)).astype(float) / 2**32)
+        counts = height < weight[active, None]
+        np.minimum.at(first, (owner[active, None] * registers + register)[counts], times[counts])
         latest = first.reshape(-1, registers).max(1)
         active = active[time[active] < latest[owner[active]]]
+        drawn, more = drawn + more, min(2 * more, 64)
     return first.reshape(-1, registers)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
     """A hash of all words, and one hash per band, for every document that has words."""
-    words = WordHashes()
-
     def work(ids: list, texts: list) -> dict:
-        found = [(doc, words.of(WORD.findall(text or ""))) for doc, text in zip(ids, texts)]
+        found = [(doc, word_hashes(text)) for doc, text in zip(ids, texts)]
         found = [(doc, own) for doc, own in found if len(own)]
         rows = bag_min_hash([shingle_counts(own) for _, own in found], BANDS * ROWS).view(np.uint64)
         bands = np.zeros((len(found), BANDS), np.uint64)
@@ -86,12 +88,10 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 def shingle_bags(docs: DataFrame) -> DataFrame:
     """The sorted shingles of each document as bytes, repeated as often as they occur."""
-    words = WordHashes()
-
     def work(ids: list, texts: list) -> dict:
         bags = []
         for text in texts:
-            own = words.of(WORD.findall(text or ""))
+            own = word_hashes(text)
             bags.append(np.sort(run_hashes(own, min(SHINGLE, len(own))) if len(own) else own).tobytes())
         return {"node": ids, "bag": bags}
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shingles import WORD, WordHashes, run_hashes
+from ledgerlake.llm.shingles import WORD, run_hashes, word_hashes
 from ledgerlake.llm.tables import map_columns, read_table, save_table
 
 WINDOW = 50
@@ -36,12 +36,10 @@ def sampled(hashes: np.ndarray, span: int) -> np.ndarray:
 
 def first_windows(docs: DataFrame, size: int, window: int) -> DataFrame:
     """Sampled windows of ``size`` words: one at least in each ``window`` words of every document."""
-    words = WordHashes()
-
     def work(ids: list, texts: list) -> dict:
         out = {"doc_id": [], "start": [], "hash": []}
         for doc, text in zip(ids, texts):
-            hashes = run_hashes(words.of(WORD.findall(text or "")), size)
+            hashes = run_hashes(word_hashes(text), size)
             starts = sampled(hashes, window - size + 1)
             out["doc_id"] += [doc] * len(starts)
             out["start"] += starts.tolist()
@@ -53,12 +51,10 @@ def first_windows(docs: DataFrame, size: int, window: int) -> DataFrame:
 
 def longer_windows(candidates: DataFrame, size: int, longer: int) -> DataFrame:
     """Windows of ``longer`` words around each candidate window of ``size`` words (doc_id, text, starts)."""
-    words = WordHashes()
-
     def work(ids: list, texts: list, starts: list) -> dict:
         out = {"doc_id": [], "start": [], "hash": []}
         for doc, text, own in zip(ids, texts, starts):
-            hashes = run_hashes(words.of(WORD.findall(text)), longer)
+            hashes = run_hashes(word_hashes(text), longer)
             around = (np.array(own)[:, None] - np.arange(longer - size + 1)).ravel()
             around = np.unique(around[(around >= 0) & (around < len(hashes))])
             out["doc_id"] += [doc] * len(around)
