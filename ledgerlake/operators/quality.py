@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -241,35 +242,31 @@ def shortest_double_text(c: Column) -> Column:
 def failing_rows(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Every (rule, table row) pair that breaks a row-level rule, with the value as text.
 
-    A uniqueness rule lists every row whose value repeats: the repeated values
-    are found by a grouped count and joined back to the table.
+    All rules that look at one row at a time share one pass over their table. A
+    uniqueness rule lists every row whose value repeats: the repeated values are
+    found by a grouped count and joined back to the table.
     """
-    out = None
-    for rule in rules:
-        if rule.kind == COLUMN_EXISTS or rule.table not in tables:
-            continue
-        df = tables[rule.table]
-        if rule.column not in df.columns:
-            continue
-        c = F.col(rule.column)
-        dtype = df.schema[rule.column].dataType
-        if rule.kind == UNIQUE:
-            repeated = (
-                df.where(c.isNotNull()).groupBy(rule.column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-            )
-            bad = df.select(rule.column).join(repeated.select(rule.column), rule.column)
-        else:
-            bad = df.select(rule.column).where(failing(rule, c))
-        part = bad.select(
-            F.lit(rule.table).alias("table_name"),
-            F.lit(rule.kind).alias("rule"),
-            F.lit(rule.column).alias("column_name"),
-            (F.lit(None).cast("string") if rule.kind == NOT_NULL else value_text(F.col(rule.column), dtype)).alias(
-                "value"
-            ),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = []
+    for table in dict.fromkeys(r.table for r in rules if r.table in tables):
+        df = tables[table]
+        own = [r for r in rules if r.table == table and r.kind != COLUMN_EXISTS and r.column in df.columns]
+        single = [F.when(failing(r, F.col(r.column)), finding(r, df)) for r in own if r.kind != UNIQUE]
+        if single:
+            parts.append(df.select(F.lit(table).alias("table_name"), F.inline(F.array_compact(F.array(*single)))))
+        for rule in (r for r in own if r.kind == UNIQUE):
+            values = df.select(rule.column).where(F.col(rule.column).isNotNull())
+            repeated = values.groupBy(rule.column).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+            bad = values.join(repeated, rule.column).select(finding(rule, df).alias("_found"))
+            parts.append(bad.select(F.lit(table).alias("table_name"), "_found.*"))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def finding(rule: Rule, df: DataFrame) -> Column:
+    """What is reported of a row that breaks ``rule``."""
+    value = F.lit(None) if rule.kind == NOT_NULL else value_text(F.col(rule.column), df.schema[rule.column].dataType)
+    return F.struct(
+        F.lit(rule.kind).alias("rule"), F.lit(rule.column).alias("column_name"), value.cast("string").alias("value")
+    )
 
 
 def key_check(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:

@@ -72,3 +72,13 @@ def test_key_check_refuses_to_write(spark, tmp_path):
     with pytest.raises(Q.KeyCheckFailed):
         refresh.write_checked(df, "fact_transactions", ("transaction_id", "transaction_type"), str(tmp_path / "t"))
     assert not (tmp_path / "t").exists()
+
+
+def test_failing_rows_read_a_table_as_often_for_many_rules_as_for_few(deposits):
+    def scans(rules):
+        found = Q.failing_rows({"silver_deposit": deposits}, rules)
+        return found._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+    unique = Q.Rule("silver_deposit", Q.UNIQUE, "id")
+    not_null = [Q.Rule("silver_deposit", Q.NOT_NULL, column) for column in deposits.columns]
+    assert scans([unique, *not_null]) == scans([unique, not_null[0]]) == 3
