@@ -166,6 +166,17 @@ def pivot_pairs(own: DataFrame, number: int) -> DataFrame:
     return near.select("node", F.explode("others.node").alias("other"))
 
 
+def through_first(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same texts: each text ``a`` keeps only the first of its pivots ``b``.
+
+    That pivot is linked to the others instead. These links are the same for
+    most texts of a group, so about one link a text is left.
+    """
+    own = links.groupBy("a").agg(F.min("b").alias("first"), F.collect_set("b").alias("others"))
+    kept = own.select("a", F.col("first").alias("b"))
+    return kept.union(own.select("first", F.explode("others").alias("b")).where("first <> b")).distinct()
+
+
 def rare_pairs(own: DataFrame, bags: DataFrame) -> DataFrame:
     """All pairs of texts of different groups that can be similar, found by their rarest shingles.
 
@@ -218,10 +229,12 @@ def group_texts(members: DataFrame, bags: DataFrame) -> DataFrame:
         if own.isEmpty():
             return groups
         pairs = rare_pairs(own, bags) if all_left else pivot_pairs(own, number)
-        pairs = save_table(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+        pairs = pairs.groupBy(F.least("node", "other"), F.greatest("node", "other")).agg(F.min(F.struct("node", "other")).alias("pair"))
+        pairs = save_table(pairs.select(F.col("pair.node").alias("a"), F.col("pair.other").alias("b")))
         found = save_table(verified(pairs, bags))
         similar = found.count()
         if similar:
+            found = found if all_left else save_table(through_first(found))
             links = found if links is None else links.union(found)
             groups = components(links)
         if all_left:
