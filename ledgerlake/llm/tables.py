@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from ledgerlake.session import store_root
 
 
+# Folders made by save_table in this run, by name.
+_saved: dict[str, str] = {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -24,11 +28,20 @@ def save_table(df: DataFrame) -> DataFrame:
     upstream runs twice.
     """
     spark = df.sparkSession
-    path = f"{store_root(spark)}/llm-{uuid.uuid4().hex}"
+    name = f"llm-{uuid.uuid4().hex}"
+    _saved[name] = path = f"{store_root(spark)}/{name}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_saved(table: DataFrame) -> None:
+    """Delete the folder that ``save_table`` made for ``table`` in this run; nothing may read it afterwards."""
+    spark = table.sparkSession
+    for name in {file.rsplit("/", 2)[-2] for file in table.inputFiles()} & _saved.keys():
+        path = spark._jvm.org.apache.hadoop.fs.Path(_saved.pop(name))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def send_if_small(df: DataFrame, most: int) -> DataFrame:
     """A stored table, marked for sending to all executors if it has at most ``most`` rows."""
     return F.broadcast(df) if df.count() <= most else df
