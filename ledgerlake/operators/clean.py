@@ -103,8 +103,8 @@ def keep_first(
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in kept]).select(*df.columns)
 
 
-def build_silver(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Silver table of a feed: coerce, keep the first landed row per key.
+def first_landed(landed: DataFrame, feed: Feed) -> DataFrame:
+    """The first landed row per key, coerced, with its landing position.
 
     Only the key columns are coerced before the shuffle; the other columns
     travel as landed text and are coerced after deduplication, on fewer rows
@@ -114,8 +114,17 @@ def build_silver(landed: DataFrame, feed: Feed) -> DataFrame:
     key_schema = T.StructType([f for f in feed.schema.fields if f.name in feed.keys])
     rest_schema = T.StructType([f for f in feed.schema.fields if f.name not in feed.keys])
     keyed = conform_to_schema(landed.select(*INGEST_ORDER, *feed.columns), key_schema)
-    first = keep_first(keyed, feed.keys)
-    return conform_to_schema(first, rest_schema).select(*feed.columns)
+    return conform_to_schema(keep_first(keyed, feed.keys), rest_schema)
+
+
+def build_silver(landed: DataFrame, feed: Feed) -> DataFrame:
+    """Silver table of a feed: coerce, keep the first landed row per key."""
+    return first_landed(landed, feed).select(*feed.columns)
+
+
+def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on keys whose NULLs count as equal."""
+    return functools.reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def dedup_counts(landed: DataFrame, silver: DataFrame, table_name: str) -> DataFrame:

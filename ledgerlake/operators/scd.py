@@ -48,7 +48,8 @@ def versions_of_registered_users(users: DataFrame, levels: DataFrame) -> DataFra
     )
 
 
-def _end_date(next_ts: Column, end_rule: str) -> Column:
+def end_date(next_ts: Column, end_rule: str = NEXT_START) -> Column:
+    """End date of a version whose successor starts at ``next_ts`` (NULL: it is still open)."""
     if end_rule == NEXT_START:
         end = utc_date(next_ts)
     elif end_rule == DAY_BEFORE:
@@ -73,7 +74,7 @@ def close_versions(
         "user_level",
         "event_timestamp",
         utc_date("event_timestamp").alias("start_date"),
-        _end_date(F.col("_next_ts"), end_rule).alias("end_date"),
+        end_date(F.col("_next_ts"), end_rule).alias("end_date"),
         F.col("_next_ts").isNull().alias("is_current"),
     )
 

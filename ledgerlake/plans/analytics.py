@@ -141,26 +141,27 @@ def frequent_depositors_to_date(fact: DataFrame, day=DEFAULT_DAY, n: int = DEFAU
     return counted.where(F.col("deposit_count") > n)
 
 
-def _logins(events: DataFrame) -> DataFrame:
+def logins(events: DataFrame) -> DataFrame:
+    """The events that are logins."""
     return events.where(F.col("event_name") == LOGIN)
 
 
 def last_login(events: DataFrame, user: str) -> DataFrame:
     """One row: the user (NULL if they never logged in) and their last login time."""
-    mine = _logins(events).where(F.col("user_id") == user)
+    mine = logins(events).where(F.col("user_id") == user)
     return mine.agg(F.max("user_id").alias("user_id"), F.max("event_timestamp").alias("last_login"))
 
 
 def login_count_between(events: DataFrame, user: str, start, end) -> DataFrame:
     """Logins of one user with ``start <= time <= end``."""
-    mine = _logins(events).where((F.col("user_id") == user) & F.col("event_timestamp").between(_ts(start), _ts(end)))
+    mine = logins(events).where((F.col("user_id") == user) & F.col("event_timestamp").between(_ts(start), _ts(end)))
     return mine.agg(F.count(F.lit(1)).alias("login_count"))
 
 
 def last_login_all_users(events: DataFrame) -> DataFrame:
     """Last login time of every user who ever logged in."""
     return (
-        _logins(events)
+        logins(events)
         .where(F.col("event_timestamp").isNotNull())
         .groupBy("user_id")
         .agg(F.max("event_timestamp").alias("last_login"))
@@ -169,7 +170,7 @@ def last_login_all_users(events: DataFrame) -> DataFrame:
 
 def login_counts_all_users(events: DataFrame, start=DEFAULT_LOGIN_WINDOW[0], end=DEFAULT_LOGIN_WINDOW[1]) -> DataFrame:
     """Logins per user with ``start <= time <= end``."""
-    inside = _logins(events).where(F.col("event_timestamp").between(_ts(start), _ts(end)))
+    inside = logins(events).where(F.col("event_timestamp").between(_ts(start), _ts(end)))
     return inside.groupBy("user_id").agg(F.count(F.lit(1)).alias("login_count"))
 
 

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.jobs import dimension, incremental, refresh
-from ledgerlake.operators import clean, quality, scd
+from ledgerlake.jobs import daily_load, declared, incremental, refresh, retract
+from ledgerlake.operators import clean, history, quality, scd
+from ledgerlake.operators.asof import latest_before
 from ledgerlake.plans import analytics as A
+from ledgerlake.plans.declared import GOLD_TABLES
 from ledgerlake.plans.model import Ledger
 from ledgerlake.schemas import (
     DEPOSIT,
@@ -29,8 +31,8 @@ from ledgerlake.schemas import (
     INGEST_ORDER,
     SRC_FILE,
 )
-from ledgerlake.session import configure, dataset_store
-from ledgerlake.sources import tables
+from ledgerlake.session import configure, dataset_store, new_store
+from ledgerlake.sources import daily, tables
 from ledgerlake.sources.landed import arrival_date
 
 # A user with logins in the landed data, used when no user is given.
@@ -501,19 +503,62 @@ def late_rows_missed_by_watermark(spark: SparkSession, tables_dir: str) -> DataF
     return missed.select("id", "event_timestamp", arrival_date(SRC_FILE).alias("arrival_date"))
 
 
-def _merged_dimension(spark: SparkSession, tables_dir: str, end_rule: str, name: str) -> DataFrame:
+def _written_changes(spark: SparkSession, tables_dir: str, end_rule: str, name: str) -> DataFrame:
+    """What each arrival day changes in the dimension, stored by that day."""
     lg = ledger(spark, tables_dir)
-    dim = dimension.backfill(lg.silver("user_id"), lg.silver("user_level"), end_rule)
-    path = f"{_store(spark, tables_dir)}/merged/{name}"
-    tables.write_table(dim, path)
-    return tables.read_table(spark, path)
+    store = new_store(spark)
+    silver = []
+    for feed in (FEEDS["user_id"], FEEDS["user_level"]):
+        daily.write_load(daily_load.first_rows(lg.landed(feed.name), feed), f"{store}/{feed.silver_table}", "all")
+        silver.append(daily.read_loads(spark, f"{store}/{feed.silver_table}", feed.schema))
+    path = f"{store}/{name}"
+    daily.write_load(history.dimension_changes(*silver, end_rule), path, "all")
+    return daily.read_loads(spark, path, daily_load.CHANGES)
+
+
+def dim_entity_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension versions that each arrival day inserted or updated."""
+    changes = _written_changes(spark, tables_dir, scd.NEXT_START, "dim_entity_changes")
+    return changes.select(daily.DAY, *daily_load.CHANGES.fieldNames())
 
 
 def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored dimension after merging every arrival day of registrations and level events."""
-    return _merged_dimension(spark, tables_dir, scd.NEXT_START, "dim_entity")
+    """The dimension after the last arrival day, from a table that holds it as of every day."""
+    return history.dimension_on(_written_changes(spark, tables_dir, scd.NEXT_START, "dim_entity"))
 
 
 def scd2_merge_day_before(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``scd2_merge``, with a replaced version ending the day before its successor starts."""
-    return _merged_dimension(spark, tables_dir, scd.DAY_BEFORE, "dim_entity_day_before")
+    return history.dimension_on(_written_changes(spark, tables_dir, scd.DAY_BEFORE, "dim_entity_day_before"))
+
+
+def _loaded_days(spark: SparkSession, tables_dir: str) -> daily_load.DayStore:
+    """A new store with every arrival day of the landed tables."""
+    lg = ledger(spark, tables_dir)
+    store = daily_load.DayStore(spark, new_store(spark))
+    daily_load.load_days(store, {name: lg.landed(name) for name in FEEDS})
+    return store
+
+
+def daily_load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that each arrival day inserted and updated in every silver and gold table."""
+    return _loaded_days(spark, tables_dir).ledger()
+
+
+def retract_landing_day(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2023, 3, 15)) -> DataFrame:
+    """Rows removed and changed in every table when one arrival day's files are taken back."""
+    return retract.retract_day(_loaded_days(spark, tables_dir), day)
+
+
+def transactions_with_last_login(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction with its user's latest login at or before it."""
+    lg = ledger(spark, tables_dir)
+    facts = lg.fact_transactions.select("transaction_id", "transaction_type", "transaction_timestamp", "entity_id")
+    logins = A.logins(lg.silver("event")).select(F.col("user_id").alias("entity_id"), F.col("event_timestamp").alias("transaction_timestamp"))
+    return latest_before(facts, logins, "entity_id", "transaction_timestamp", "last_login")
+
+
+def gold_table_from_sql(spark: SparkSession, tables_dir: str, name: str = "user_currency_flows") -> DataFrame:
+    """A gold table that is declared as SQL text, built, exported and published under its name."""
+    lg = ledger(spark, tables_dir)
+    return declared.build(GOLD_TABLES[name], {feed.silver_table: lg.silver(feed.name) for feed in FEEDS.values()}, _store(spark, tables_dir))

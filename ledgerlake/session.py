@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +80,8 @@ def dataset_store(spark: SparkSession, source: str, *parts: str) -> str:
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     name = os.path.basename(key.rstrip("/")) or "input"
     return "/".join([store_root(spark), "ledgerlake", f"{name}-{tag}", *parts])
+
+
+def new_store(spark: SparkSession) -> str:
+    """A new folder for tables that one run builds from scratch."""
+    return f"{store_root(spark)}/ledgerlake/run-{uuid.uuid4().hex}"
