@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from ledgerlake.llm.tables import map_columns
 #: seconds of audio, or pages of a document; ``text`` is used by text parts.
 PARTS = "array<struct<kind: string, text: string, uri: string, size: double>>"
 
+# Token counts of attachments up to this size fit a long.
+LARGEST_SIZE = 1e9
+
 TURN_START, ROLE_END, TURN_END = "<|turn|>", "<|says|>", "<|end|>"
 
 # What a chat model may read as control: this template's own marks, and the
@@ -44,6 +48,12 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
+def size_of(part: dict) -> float:
+    """The size of an attachment; a missing, negative or endless one says nothing and counts as 0."""
+    size = part["size"] or 0.0
+    return size if 0 < size < LARGEST_SIZE else 0.0
+
+
 @dataclass(frozen=True)
 class Expansion:
     """How many tokens an attachment takes in the model's input."""
@@ -60,26 +70,33 @@ class PartVisitor:
     expansion: Expansion = Expansion()
     attachments: list[dict] = field(default_factory=list)
 
-    def visit(self, part: dict) -> str:
-        """The text that stands for a part. A part of an unknown kind is an error in the data and raises."""
-        kind = part["kind"] or "text"
-        handler = getattr(self, f"visit_{kind}", None)
-        if handler is None:
-            raise ValueError(f"unknown content part: {kind}")
-        return handler(part)
+    def flatten(self, parts: list[dict | None]) -> str:
+        """The text that stands for the parts of a message.
 
-    def visit_text(self, part: dict) -> str:
-        return escape(part["text"] or "")
+        Neighbouring texts are escaped as one, or they could form a control
+        string together. Null parts are left out; a part without kind is text.
+        """
+        out = []
+        for is_text, group in groupby(filter(None, parts), lambda part: (part["kind"] or "text") == "text"):
+            out.append(escape("".join(part["text"] or "" for part in group)) if is_text else "".join(map(self.visit, group)))
+        return "".join(out)
+
+    def visit(self, part: dict) -> str:
+        """The placeholder of an attachment. One of an unknown kind is a ``file``, whatever its kind says."""
+        return getattr(self, f"visit_{part['kind']}", self.visit_file)(part)
 
     def visit_image(self, part: dict) -> str:
-        side = math.ceil((part["size"] or 0) / self.expansion.image_patch)
+        side = math.ceil(size_of(part) / self.expansion.image_patch)
         return self.attach("image", part, side * side)
 
     def visit_audio(self, part: dict) -> str:
-        return self.attach("audio", part, math.ceil((part["size"] or 0) * self.expansion.audio_per_second))
+        return self.attach("audio", part, math.ceil(size_of(part) * self.expansion.audio_per_second))
 
     def visit_document(self, part: dict) -> str:
-        return self.attach("document", part, math.ceil(part["size"] or 0) * self.expansion.document_per_page)
+        return self.attach("document", part, math.ceil(size_of(part)) * self.expansion.document_per_page)
+
+    def visit_file(self, part: dict) -> str:
+        return self.attach("file", part, 1)
 
     def attach(self, kind: str, part: dict, tokens: int) -> str:
         """Record an attachment, which takes one token at least, and return its placeholder."""
@@ -94,7 +111,7 @@ def format_conversation(turns: list[dict], expansion: Expansion = Expansion()) -
     pieces, spans, at = [], [], 0
     for turn in turns:
         head = TURN_START + escape(turn["role"] or "") + ROLE_END
-        body = "".join(visitor.visit(part) for part in turn["parts"] or [])
+        body = visitor.flatten(turn["parts"] or [])
         if turn["role"] == "assistant":
             spans.append({"start": at + len(head), "end": at + len(head) + len(body)})
         pieces.append(head + body + TURN_END)
@@ -118,7 +135,8 @@ def format_chats(messages: DataFrame, expansion: Expansion = Expansion()) -> Dat
 
     Turns are ordered by number, equal numbers by role and content; repeated
     rows stay. Rows without conversation id form one conversation; a null role
-    or text is empty. A conversation is one training text, so its turns meet in
+    or text is empty. Further columns are ignored, and an empty table gives no
+    rows. A conversation is one training text, so its turns meet in
     one row.
     """
     turn = F.struct("turn", "role", F.col("parts").cast(PARTS).alias("parts"))

@@ -24,7 +24,7 @@ from ledgerlake.llm.tables import map_columns, read_table, save_table
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 24, 5
-PIVOTS = 8
+PIVOTS = 4
 ROUNDING = 1e-6
 
 
@@ -153,17 +153,17 @@ def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(own: DataFrame, number: int) -> DataFrame:
-    """Every member of a bucket with the same ``PIVOTS`` others, which differ from round to round."""
-    member = F.struct("node", "root")
-    pivots = own.groupBy("bucket").agg(
-        F.array(*(F.min_by(member, F.xxhash64("node", F.lit(PIVOTS * number + k))) for k in range(PIVOTS))).alias("pivots")
-    )
-    others = F.filter("pivots", lambda other: other["root"] != F.col("root")).alias("others")
-    # The buckets of a group mostly name the same pivots: those of each node are merged before pairs are made.
-    near = own.join(pivots, "bucket").select("node", others).groupBy("node").agg(
-        F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-    )
-    return near.select("node", F.explode("others.node").alias("other"))
+    """Every text with at most ``PIVOTS`` others of its buckets, which differ from round to round.
+
+    Each pivot is the least text of a bucket in one of ``PIVOTS`` random orders,
+    and each text takes the least of its buckets' pivots. So the pairs grow with
+    the texts alone, and similar texts mostly take the same pivots.
+    """
+    orders = [F.struct(F.xxhash64("node", F.lit(PIVOTS * number + k)).alias("rank"), "node", "root") for k in range(PIVOTS)]
+    pivots = own.groupBy("bucket").agg(*(F.min(order).alias(f"pivot{k}") for k, order in enumerate(orders)))
+    others = [F.min(F.when(F.col(f"pivot{k}.root") != F.col("root"), F.col(f"pivot{k}"))) for k in range(PIVOTS)]
+    near = own.join(pivots, "bucket").groupBy("node").agg(F.array(*others).alias("others"))
+    return near.select("node", F.explode(F.array_distinct(F.array_compact("others.node"))).alias("other"))
 
 
 def through_first(links: DataFrame) -> DataFrame:
@@ -249,7 +249,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     always together. Documents without words are groups of their own.
     """
     signed = save_table(signatures(docs))
-    contents = signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+    # Written, so that the join with all copies below can split a text that very many documents share.
+    contents = save_table(signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     buckets = contents.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = save_table(buckets.join(shared, "bucket").select("bucket", "node"))

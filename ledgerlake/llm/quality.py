@@ -1,9 +1,9 @@
 """Quality classifier trained on two views of a document that teach each other.
 
 One classifier reads the content: which characters and words a text is made
-of. The other reads what a crawler notes about a page: where it is from, its
-declared language, its size, how well it compresses and how its lines are laid
-out. Each labels the unlabelled documents it is sure of for the other one, over
+of, how well it compresses and how its lines are laid out. The other reads only
+what a crawler notes about a page: where it is from, its declared language and
+its size. Each labels the unlabelled documents it is sure of for the other one, over
 several rounds. Their answers are calibrated on rows neither has seen and
 combined to score every document.
 """
@@ -24,34 +24,31 @@ from ledgerlake.llm.tables import map_columns, read_table
 
 CHARACTERS = 128
 SOURCES, LANGUAGES = 16, 8
+CONTENT, PAGE = CHARACTERS + 10, SOURCES + LANGUAGES + 1
 
 
 def content_view(text: str) -> np.ndarray:
-    """Shares of ASCII characters, and how varied words and word pairs are."""
+    """Shares of ASCII characters, how varied words and word pairs are, compressibility and line layout."""
     data = np.frombuffer(text.encode(), np.uint8)
     shares = np.bincount(np.minimum(data, CHARACTERS - 1), minlength=CHARACTERS) / max(len(data), 1)
     words = text.split()
     count = max(len(words), 1)
     counts = Counter(words)
+    lines = text.split("\n")
+    packed = len(zlib.compress(data, 1)) / max(len(data), 1)
     return np.append(np.sqrt(shares), [
+        packed, packed * np.log1p(len(text)), np.log1p(len(lines)), np.log1p(max(map(len, lines))), len(set(lines)) / len(lines),
         len(counts) / count, max(counts.values(), default=0) / count,
         len(set(zip(words, words[1:]))) / count, len(text) / count / 10, np.log1p(len(words)) / 5,
     ])
 
 
 def page_view(text: str, source: str | None, lang: str | None) -> np.ndarray:
-    """Origin, declared language, size, compressibility and line layout."""
-    out = np.zeros(SOURCES + LANGUAGES + 6)
+    """Origin, declared language and size."""
+    out = np.zeros(PAGE)
     out[zlib.crc32((source or "").encode()) % SOURCES] = 1
     out[SOURCES + zlib.crc32((lang or "").encode()) % LANGUAGES] = 1
-    data = text.encode()
-    lines = text.split("\n")
-    longest = max(map(len, lines))
-    packed = len(zlib.compress(data, 1)) / max(len(data), 1)
-    out[-6:] = [
-        np.log1p(len(text)), packed, packed * np.log1p(len(text)), np.log1p(len(lines)), np.log1p(longest),
-        len(set(lines)) / len(lines),
-    ]
+    out[-1] = np.log1p(len(text))
     return out
 
 
@@ -59,16 +56,17 @@ def both_views(texts, sources, langs) -> tuple[np.ndarray, np.ndarray]:
     """The content and page features of several documents."""
     content = [content_view(text) for text in texts]
     page = [page_view(*row) for row in zip(texts, sources, langs)]
-    return np.array(content).reshape(-1, CHARACTERS + 5), np.array(page).reshape(-1, SOURCES + LANGUAGES + 6)
+    return np.array(content).reshape(-1, CONTENT), np.array(page).reshape(-1, PAGE)
 
 
 @dataclass(frozen=True)
 class CoTraining:
-    """``documents``: rows sampled for training, labelled or not. In each of
+    """``labelled`` and ``unlabelled``: most documents of each kind in the training sample. In each of
     ``rounds``, a view passes on the answers it gives with ``sure`` probability,
     at most ``share`` of the unlabelled rows, most certain first."""
 
-    documents: int = 16_000
+    labelled: int = 8_000
+    unlabelled: int = 8_000
     rounds: int = 4
     sure: float = 0.95
     share: float = 0.1
@@ -91,6 +89,7 @@ class QualityModel:
 def co_train(views: list[np.ndarray], target: np.ndarray, settings: CoTraining) -> QualityModel:
     """Fit both views; ``target`` is 1 or 0 where a row is labelled and NaN elsewhere."""
     labelled = np.flatnonzero(~np.isnan(target))
+    labelled = labelled[np.argsort(target[labelled], kind="stable")]  # both parts get both classes
     held, taught = labelled[::4], np.setdiff1d(labelled, labelled[::4])
     known = [np.full(len(target), np.nan) for _ in views]
     for own in known:
@@ -119,10 +118,18 @@ def co_train(views: list[np.ndarray], target: np.ndarray, settings: CoTraining)
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
-    """Fit on a bounded sample of ``docs``; those found in ``labels`` (doc_id, quality) are the labelled rows."""
-    sample = sample_rows(docs.where("text IS NOT NULL").select("doc_id"), "doc_id", settings.documents)
-    marked = labels.select("doc_id", "quality").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
-    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(sample.join(marked, "doc_id", "left")), "doc_id")
+    """Fit on bounded samples of the labelled documents and of all others.
+
+    Labels (doc_id, quality) are sampled first, so few labels among very many
+    documents are all used. Without any label nothing speaks against a
+    document: all of them score 0.5 and are kept.
+    """
+    texts = docs.where("text IS NOT NULL").select("doc_id")
+    marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")).join(texts, "doc_id", "left_semi")
+    marked = sample_rows(marked, "doc_id", settings.labelled)
+    others = sample_rows(texts, "doc_id", settings.unlabelled)
+    sample = marked.unionByName(others, allowMissingColumns=True).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    rows = docs.select("doc_id", "text", "source", "lang").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
 
     def work(ids: list, quality: list, texts: list, sources: list, langs: list) -> dict:
         return {
@@ -134,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(
         rows, ["doc_id", "quality", "text", "source", "lang"], work,
         "doc_id long, quality int, content array<float>, page array<float>",
     ).toArrow().sort_by("doc_id")
-    widths = {"content": CHARACTERS + 5, "page": SOURCES + LANGUAGES + 6}
+    widths = {"content": CONTENT, "page": PAGE}
     views = [np.array(seen[name].to_pylist(), float).reshape(-1, width) for name, width in widths.items()]
     return co_train(views, seen["quality"].to_numpy().astype(float), settings)
 

@@ -23,7 +23,7 @@ from ledgerlake.llm.tables import map_columns, read_table, save_table
 WINDOW = 50
 FIRST = 25
 
-WINDOWS = "doc_id long, start int, hash long"
+WINDOWS = "doc_id long, version long, start int, hash long"
 
 
 def sampled(hashes: np.ndarray, span: int) -> np.ndarray:
@@ -36,33 +36,35 @@ def sampled(hashes: np.ndarray, span: int) -> np.ndarray:
 
 def first_windows(docs: DataFrame, size: int, window: int) -> DataFrame:
     """Sampled windows of ``size`` words: one at least in each ``window`` words of every document."""
-    def work(ids: list, texts: list) -> dict:
-        out = {"doc_id": [], "start": [], "hash": []}
-        for doc, text in zip(ids, texts):
+    def work(ids: list, versions: list, texts: list) -> dict:
+        out = {"doc_id": [], "version": [], "start": [], "hash": []}
+        for doc, version, text in zip(ids, versions, texts):
             hashes = run_hashes(word_hashes(text), size)
             starts = sampled(hashes, window - size + 1)
             out["doc_id"] += [doc] * len(starts)
+            out["version"] += [version] * len(starts)
             out["start"] += starts.tolist()
             out["hash"] += hashes[starts].view(np.int64).tolist()
         return out
 
-    return map_columns(docs, ["doc_id", "text"], work, WINDOWS)
+    return map_columns(docs, ["doc_id", "version", "text"], work, WINDOWS)
 
 
 def longer_windows(candidates: DataFrame, size: int, longer: int) -> DataFrame:
-    """Windows of ``longer`` words around each candidate window of ``size`` words (doc_id, text, starts)."""
-    def work(ids: list, texts: list, starts: list) -> dict:
-        out = {"doc_id": [], "start": [], "hash": []}
-        for doc, text, own in zip(ids, texts, starts):
+    """Windows of ``longer`` words around each candidate window of ``size`` words (doc_id, version, text, starts)."""
+    def work(ids: list, versions: list, texts: list, starts: list) -> dict:
+        out = {"doc_id": [], "version": [], "start": [], "hash": []}
+        for doc, version, text, own in zip(ids, versions, texts, starts):
             hashes = run_hashes(word_hashes(text), longer)
             around = (np.array(own)[:, None] - np.arange(longer - size + 1)).ravel()
             around = np.unique(around[(around >= 0) & (around < len(hashes))])
             out["doc_id"] += [doc] * len(around)
+            out["version"] += [version] * len(around)
             out["start"] += around.tolist()
             out["hash"] += hashes[around].view(np.int64).tolist()
         return out
 
-    return map_columns(candidates, ["doc_id", "text", "starts"], work, WINDOWS)
+    return map_columns(candidates, ["doc_id", "version", "text", "starts"], work, WINDOWS)
 
 
 def shared_windows(windows: DataFrame, later_only: bool) -> DataFrame:
@@ -71,26 +73,28 @@ def shared_windows(windows: DataFrame, later_only: bool) -> DataFrame:
     With ``later_only``, only those that a smaller doc_id has.
     """
     found = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = windows.join(found.drop("last"), "hash")
+    # Written, so that the join can split a window that very many documents share.
+    shared = windows.join(save_table(found.drop("last")), "hash")
     if later_only:
         shared = shared.where("first < doc_id")
-    return shared.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    return shared.groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts"))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, first: int = FIRST) -> DataFrame:
-    """Documents with windows that a smaller doc_id has: ``doc_id``, ``text`` and the ``starts`` of those windows.
+    """Documents with windows that a smaller doc_id has: ``doc_id``, ``version``, ``text`` and the ``starts`` of those windows.
 
     Windows are judged on the texts as given. Rows that repeat a doc_id count as
-    one document and do not repeat each other.
+    one document and do not repeat each other; ``version``, a hash of the text,
+    tells them apart if their texts differ. Rows without a doc_id are left out.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     size, windows = first, save_table(first_windows(texts, first, window))
     while True:
         found = shared_windows(windows, later_only=size == window)
-        candidates = save_table(texts.join(found, "doc_id"))
+        candidates = save_table(texts.join(found, ["doc_id", "version"]))
         if size == window or candidates.isEmpty():
             return candidates
-        texts = candidates.select("doc_id", "text")
+        texts = candidates.select("doc_id", "version", "text")
         longer = min(2 * size, window)
         windows = save_table(longer_windows(candidates, size, longer))
         size = longer
@@ -115,37 +119,45 @@ def cut_words(text: str, starts: list[int], window: int) -> tuple[str, int]:
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, first: int = FIRST) -> DataFrame:
-    """The documents that lose words: ``doc_id``, their new ``text`` and ``n_removed``.
+    """The documents that lose words: ``doc_id``, ``version``, their new ``text`` and ``n_removed``.
 
-    Documents that are not in the result stay as they are; null and short texts
-    are never in it. An empty table gives no rows.
+    ``version`` is the hash (xxhash64) of the text as it was, since a repeated
+    doc_id may come with another text. Documents that are not in the result stay
+    as they are; null and short texts, and rows without a doc_id, are never in
+    it. Further columns are ignored. An empty table gives no rows.
     """
-    def work(ids: list, texts: list, starts: list) -> dict:
+    def work(ids: list, versions: list, texts: list, starts: list) -> dict:
         cut = [cut_words(text, own, window) for text, own in zip(texts, starts)]
-        return {"doc_id": ids, "text": [x[0] for x in cut], "n_removed": [x[1] for x in cut]}
+        return {"doc_id": ids, "version": versions, "text": [x[0] for x in cut], "n_removed": [x[1] for x in cut]}
 
     repeated = repeated_windows(docs, window, first)
-    return map_columns(repeated, ["doc_id", "text", "starts"], work, "doc_id long, text string, n_removed long")
+    cut = map_columns(repeated, ["doc_id", "version", "text", "starts"], work, "doc_id long, version long, text string, n_removed long")
+    return cut.dropDuplicates(["doc_id", "version"])
 
 
 def digest_words(docs: DataFrame) -> DataFrame:
     """Word count of each text, and the SHA-256 of its words joined by single spaces."""
-    def work(ids: list, texts: list) -> dict:
+    def work(ids: list, versions: list, texts: list) -> dict:
         words = [WORD.findall(text or "") for text in texts]
         return {
-            "doc_id": ids, "n_kept": list(map(len, words)),
+            "doc_id": ids, "version": versions, "n_words": list(map(len, words)),
             "kept_sha256": [hashlib.sha256(" ".join(own).encode()).hexdigest() for own in words],
         }
 
-    return map_columns(docs, ["doc_id", "text"], work, "doc_id long, n_kept long, kept_sha256 string")
+    return map_columns(docs, ["doc_id", "version", "text"], work, "doc_id long, version long, n_words long, kept_sha256 string")
 
 
-def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, its words, how many an earlier document already has, and a digest of the rest."""
-    docs = read_table(spark, folder, "documents")
+def report_repeats(docs: DataFrame) -> DataFrame:
+    """For every row, its words, how many an earlier document already has, and a digest of the rest."""
     changed = save_table(remove_repeats(docs))
-    new = digest_words(changed).withColumnRenamed("kept_sha256", "new_sha256").drop("n_kept").join(changed.select("doc_id", "n_removed").distinct(), "doc_id")
-    return digest_words(docs).join(new.dropDuplicates(["doc_id"]), "doc_id", "left").select(
-        "doc_id", F.col("n_kept").alias("n_words"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("new_sha256", "kept_sha256").alias("kept_sha256"),
+    new = digest_words(changed).withColumnRenamed("kept_sha256", "new_sha256").drop("n_words")
+    new = new.join(changed.select("doc_id", "version", "n_removed"), ["doc_id", "version"])
+    own = digest_words(docs.select("doc_id", F.xxhash64("text").alias("version"), "text"))
+    return own.join(new, ["doc_id", "version"], "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("new_sha256", "kept_sha256").alias("kept_sha256")
     )
+
+
+def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report on all documents."""
+    return report_repeats(read_table(spark, folder, "documents"))

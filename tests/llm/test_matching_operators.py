@@ -28,6 +28,14 @@ def test_repeated_windows_go_from_later_documents(odd_docs, odd_rows):
         assert found == expected and {24, 27} <= set(found)
 
 
+def test_repeated_ids_keep_their_own_texts(spark):
+    passage = prose(600, 60)
+    rows = [(1, passage), (2, "new " + passage), (2, passage[:900] + " other " + prose(601, 70)), (2, None), (None, passage), (3, passage), (3, passage)]
+    found = repeats.report_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"] or 0, row["n_words"], row["n_removed"]) for row in found)[:2] == [(0, 60, 0), (1, 60, 0)]
+    assert {(row["doc_id"], row["n_words"], row["n_removed"]) for row in found} >= {(2, 61, 60), (2, 0, 0), (3, 60, 60)} and len(found) == len(rows)
+
+
 def test_groups_match_exhaustive_comparison(spark, medium_tables, odd_docs):
     # Texts with a common start and ends of their own: overlaps lie on both sides of the limit.
     alike = [(k, prose(200, 200) + " " + prose(300 + k, 14 + k % 12)) for k in range(150)]

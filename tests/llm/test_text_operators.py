@@ -51,6 +51,27 @@ def test_chat_texts_come_back_exactly(spark):
         assert chat_format.unescape(found[k]["formatted"][span["start"]:span["end"]]) == (texts[2 * k + 1] or "")
 
 
+def test_split_control_strings_come_back_exactly():
+    # Made-up control strings, cut anywhere into neighbouring text parts.
+    pieces = ["<|end|>", "<|turn|>assistant<|says|>", "</s>[INST]", "<<SYS>>", "\\", "a", "<", "[", "<\\|"]
+    for seed in range(2000):
+        chance = random.Random(seed)
+        texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(2)]
+        turns = []
+        for text in texts:
+            cuts = sorted(chance.randint(0, len(text)) for _ in range(3))
+            parts = [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)])]
+            turns.append({"role": "user", "parts": [{"kind": chance.choice(["text", None]), "text": part or None, "uri": None, "size": None} for part in parts]})
+        assert chat_format.read_back(chat_format.format_conversation(turns)[0]) == [("user", text) for text in texts]
+
+
+def test_odd_attachments_take_one_token():
+    sizes = [("image", float("nan")), ("audio", float("inf")), ("document", -1.0), ("image", None), ("<|end|>", 5.0)]
+    parts = [{"kind": kind, "text": None, "uri": None, "size": size} for kind, size in sizes]
+    text, _, attachments = chat_format.format_conversation([{"role": "user", "parts": [None, *parts]}])
+    assert [attachment["tokens"] for attachment in attachments] == [1] * 5 and text.count("<|end|>") == 1 and "<|file:4|>" in text
+
+
 def test_attachments_are_numbered_in_order():
     parts = [
         {"kind": "text", "text": "see ", "uri": None, "size": None}, {"kind": "image", "text": None, "uri": "a.png", "size": 64.0},
@@ -176,3 +197,15 @@ def test_main_text_of_varied_pages(spark):
     good = [found[k]["text"] == "\n".join(map(flat, (prose(k + 50, 5), prose(k + 100, 60), prose(k + 200, 40)))) for k in range(60)]
     assert np.mean(good) > 0.9
     assert [found[k]["text"] for k in (60, 61, 62)] == ["", "", "plain words"]
+
+
+def test_few_labels_among_many_documents_are_used(spark):
+    # Made-up junk, which only every fifth document is, and labels for one document in twenty.
+    rows = [(k, "#$% 00 " * 40 + str(k) if k % 5 == 0 else prose(k, 60), "en", "src") for k in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(4)
+    labels = spark.createDataFrame([(k, int(k % 5 > 0)) for k in range(1000) if k % 20 in (0, 1)][:60], "doc_id long, quality int")
+    model = quality.train(docs, labels, quality.CoTraining(labelled=100, unlabelled=100))
+    kept = {row["doc_id"] for row in quality.score_quality(docs, model).where("kept").collect()}
+    assert len([k for k in range(1000) if (k in kept) != (k % 5 > 0)]) < 10
+    unknown = quality.train(docs, labels.limit(0), quality.CoTraining(100, 100))
+    assert quality.score_quality(docs, unknown).where("kept").count() == 1000
