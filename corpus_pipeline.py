@@ -21,20 +21,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Rows that repeat an id are one document; rows without an id are dropped.
+    Of rows with the same id and text one stays. Rows without an id have no group and stay.
     """
     groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where("group_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    others = save_table(groups.where("group_id < doc_id").select("doc_id"))
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has; a document with nothing left goes."""
-    changed = repeats.remove_repeats(docs).select("doc_id", F.struct("text").alias("new"))
-    text = F.coalesce("new.text", docs["text"])
-    out = docs.join(changed.dropDuplicates(["doc_id"]), "doc_id", "left").withColumn("text", text)
-    out = out.where("new IS NULL OR trim(BOTH ' \t\n' FROM text) <> ''").withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(docs.columns)
+    old, new = docs.alias("old"), repeats.remove_repeats(docs).alias("new")
+    same = (F.col("old.doc_id") == F.col("new.doc_id")) & (F.xxhash64("old.text") == F.col("new.version"))
+    rows = old.join(new, same, "left").where("new.doc_id IS NULL OR trim(BOTH ' \t\n' FROM new.text) <> ''")
+    text = F.coalesce("new.text", "old.text")
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*(changed.get(name, F.col(f"old.`{name}`")).alias(name) for name in docs.columns))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
