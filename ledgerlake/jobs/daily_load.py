@@ -7,8 +7,8 @@ updated (``operators.history``). One run takes all pending days, and writes the
 same rows for each as a run of its own would.
 
 The ledger of loads is written last. Days in it are done and are skipped. What a
-stopped load has left has no effect: the next one starts with the same day and
-replaces it.
+stopped load has left has no effect: a load is named by the last day before it, so
+the next one replaces it.
 """
 
 from __future__ import annotations
@@ -90,21 +90,23 @@ def load_days(store: DayStore, landed: dict[str, DataFrame]) -> DataFrame:
     lies before a loaded day is refused, because that day's rows may have taken
     the place of its own.
     """
-    spark = store.spark
-    landed = {name: rows.withColumn(DAY, arrival_date()) for name, rows in landed.items()}
     done = days_of(store.ledger())
-    new = [day for day in days_of(*landed.values()) if day not in done]
+    load = f"after-{done[-1]}" if done else "first"
+    bronze = {}
+    for name, rows in landed.items():
+        feed = FEEDS[name]
+        write_load(rows.withColumn(DAY, arrival_date()).where(~F.col(DAY).isin(done)), store.path(feed.bronze_table), load)
+        bronze[name] = store.bronze(feed).where(F.col(LOAD) == load)
+    new = days_of(*bronze.values())
     if not new:
         return store.ledger()
     if done and new[0] < done[-1]:
         raise ValueError(f"{new[0]} arrived before {done[-1]}, which is loaded already")
-    load = str(new[0])
     earlier, pending = F.col(DAY) < F.lit(new[0]), F.col(DAY).isin(new)
 
-    for name, rows in landed.items():
+    for name, rows in bronze.items():
         feed = FEEDS[name]
-        write_load(rows.where(pending), store.path(feed.bronze_table), load)
-        first = first_rows(store.bronze(feed).where(pending), feed)
+        first = first_rows(rows, feed)
         if done:
             stored = store.silver(feed).where(earlier).select(*feed.keys)
             first = first.join(stored, clean.same_key(first, stored, feed.keys), "left_anti")
@@ -124,6 +126,11 @@ def load_days(store: DayStore, landed: dict[str, DataFrame]) -> DataFrame:
     return store.ledger()
 
 
+def table_counts(store: DayStore) -> DataFrame:
+    """Rows of every silver and gold table after the last loaded day."""
+    return store.ledger().groupBy("table_name").agg(F.max_by("row_count", DAY).alias("row_count"))
+
+
 def ledger_rows(store: DayStore, days: list) -> DataFrame:
     """What each of ``days`` inserted and updated in every table, and the rows after it.
 

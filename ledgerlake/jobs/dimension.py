@@ -160,13 +160,3 @@ def run_daily_merges(
         state = read_state(spark, store_dir, day)
         done.append(day)
     return state.dim
-
-
-def backfill(users: DataFrame, levels: DataFrame, end_rule: str = scd.NEXT_START) -> DataFrame:
-    """The stored dimension after merging every batch, computed in one pass.
-
-    By the merge law this is the dimension rebuilt from all arrived rows;
-    a backfill of years of history runs as one distributed job instead of
-    one job per day.
-    """
-    return scd.dim_entity(users, levels, scd.PER_USER, end_rule)

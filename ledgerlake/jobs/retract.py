@@ -116,8 +116,11 @@ def retract_day(store: DayStore, day: dt.date) -> DataFrame:
     """Remove everything that landed on ``day``; returns rows before, removed, changed and after for each table.
 
     Afterwards the tables equal those built without that day's files. A day
-    without files, or one that was retracted before, changes nothing.
+    without files, or one that was retracted before, changes nothing. A load that
+    was stopped must be finished first.
     """
+    if unfinished := set(days_of(*map(store.bronze, FEEDS.values()))) - set(days_of(store.ledger())):
+        raise ValueError(f"the load of {min(unfinished)} has not been finished")
     notes = Notes(store, day)
     if not notes.has("report"):
         plan_retraction(store, day, notes)

@@ -159,6 +159,15 @@ def _unreadable(column: Column, data_type: T.DataType) -> Column:
     return F.lit(False)
 
 
+def readable_values(landed: DataFrame, feed: Feed) -> DataFrame:
+    """Landed rows with silver types, and NULL where a value is missing or cannot be read."""
+    def value(f: T.StructField) -> Column:
+        c = F.col(f.name)
+        return F.when(~_unreadable(c, f.dataType), c if isinstance(f.dataType, T.StringType) else coerce_column(f.name, f.dataType))
+
+    return landed.select(*INGEST_ORDER, *[value(f).alias(f.name) for f in feed.schema.fields])
+
+
 def coercion_losses(landed_by_feed: dict[str, DataFrame]) -> DataFrame:
     """Per feed and typed column: landed rows, raw NULLs and raw values coercion cannot read.
 

@@ -297,3 +297,24 @@ def key_check(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
 
 class KeyCheckFailed(ValueError):
     """A table's key has NULLs or repeats; the table was not written."""
+
+
+def validate_days(rows: DataFrame, day: str, rules: Sequence[Rule]) -> DataFrame:
+    """One report row per value of ``day`` and rule; values repeat only within a day.
+
+    ``rules`` may hold one uniqueness rule. As in ``validate_table``, rows are
+    first counted per unique value, which keeps a hot value small.
+    """
+    unique = [r for r in rules if r.kind == UNIQUE]
+    others = [r for r in rules if r.kind in (NOT_NULL, BETWEEN, IN_SET)]
+    failures = [F.count_if(failing(r, F.col(r.column))).alias(f"_r{i}") for i, r in enumerate(others)]
+    counts = rows.groupBy(day, *[r.column for r in unique]).agg(F.count("*").alias("_rows"), *failures)
+    repeated = [F.sum(F.when(F.col(r.column).isNotNull() & (F.col("_rows") > 1), F.col("_rows")).otherwise(0)).alias("_u") for r in unique]
+    counts = counts.groupBy(day).agg(F.sum("_rows").alias("row_count"), *[F.sum(f"_r{i}").alias(f"_r{i}") for i in range(len(others))], *repeated)
+    names = [(r, f"_r{i}") for i, r in enumerate(others)] + [(r, "_u") for r in unique]
+    report = F.array(*[
+        F.struct(F.lit(r.kind).alias("rule"), F.lit(r.column).alias("column_name"), F.col(name).alias("unexpected_count")) for r, name in names
+    ])
+    return counts.select(day, "row_count", F.inline(report)).select(
+        day, "rule", "column_name", "row_count", "unexpected_count", (F.col("unexpected_count") == 0).alias("success")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.coerce import on_utc_day, timestamp_literal, utc_date, utc_day_start
@@ -284,3 +284,32 @@ def orphan_user_references(silver_by_feed: dict[str, DataFrame], users: DataFram
         )
         counted = part if counted is None else counted.unionByName(part)
     return counted.join(users.select("user_id"), "user_id", "left_anti").select("feed", "user_id", "row_count")
+
+
+def retention_cohorts(fact: DataFrame) -> DataFrame:
+    """Users active in each month, by the month of their first transaction.
+
+    Facts are first reduced to one row per user and month. A user's first month
+    and the sizes of cohorts follow from these rows.
+    """
+    month = F.trunc(utc_date("transaction_timestamp"), "month").alias("month")
+    active = fact.where(F.col("transaction_timestamp").isNotNull()).select("entity_id", month).distinct()
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("entity_id")))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count("*").alias("active_users"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", size.alias("cohort_size"), "active_users")
+
+
+def status_corrections(copies: DataFrame) -> DataFrame:
+    """Transactions whose last landed copy has another status than the first, which silver keeps.
+
+    ``copies`` holds all landed rows (id, transaction_type, tx_status, landing
+    position and arrival_date). Partial sums keep a row per transaction and task.
+    """
+    copy = F.struct("src_file", "line_no", "tx_status", "arrival_date")
+    ends = copies.where("id IS NOT NULL").groupBy("id", "transaction_type").agg(F.min(copy).alias("first"), F.max(copy).alias("last"))
+    return ends.where("first.tx_status <> last.tx_status").select(
+        F.col("id").alias("transaction_id"), "transaction_type", F.col("first.tx_status").alias("kept_status"),
+        F.col("last.tx_status").alias("latest_status"), F.col("last.arrival_date").alias("corrected_on"),
+    )

@@ -209,8 +209,11 @@ def dim_entity_as_of(spark: SparkSession, tables_dir: str, instant=A.DEFAULT_AS_
 
 
 def dim_entity_scd2_by_jurisdiction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The entity dimension with one timeline per user and jurisdiction."""
-    return ledger(spark, tables_dir).dim_entity(scd.PER_USER_AND_JURISDICTION)
+    """Rebuild and write the entity dimension with one timeline per user and jurisdiction."""
+    lg = ledger(spark, tables_dir)
+    return refresh.write_dim_entity(
+        lg.silver("user_id"), lg.silver("user_level"), _store(spark, tables_dir), scd.PER_USER_AND_JURISDICTION, "dim_entity_by_jurisdiction"
+    )
 
 
 def dimension_fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +291,12 @@ def _store(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _write_silver(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    table, _ = refresh.write_silver(ledger(spark, tables_dir), feed, _store(spark, tables_dir))
+    """Write a silver table, and beside it how many rows deduplication took."""
+    store = _store(spark, tables_dir)
+    table, counts = refresh.write_silver(ledger(spark, tables_dir), feed, store)
+    report = [(counts.table_name, counts.rows_before, counts.rows_after, counts.rows_removed)]
+    schema = "table_name string, rows_before long, rows_after long, rows_removed long"
+    tables.write_table(spark.createDataFrame(report, schema), f"{store}/deduplication/{counts.table_name}")
     return table
 
 
@@ -462,9 +470,11 @@ def _replayed(spark: SparkSession, tables_dir: str, feed_name: str, lookback=dt.
 def _write_loaded(spark: SparkSession, tables_dir: str, name: str, result: incremental.Replay, feed_name: str) -> DataFrame:
     store = _store(spark, tables_dir)
     path = f"{store}/incremental/{name}"
-    tables.write_table(result.appended.select(*FEEDS[feed_name].columns), path)
+    columns = FEEDS[feed_name].columns
+    # Rows keep the day whose batch appended them, so the table after every batch can be read.
+    daily.write_load(result.appended.select(*columns, F.col(incremental.BATCH).alias(daily.DAY)), path, "all")
     tables.write_table(result.marks, f"{store}/incremental/{name}_watermarks")
-    return tables.read_table(spark, path)
+    return daily.read_loads(spark, path, FEEDS[feed_name].schema).select(*columns)
 
 
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -562,3 +572,30 @@ def gold_table_from_sql(spark: SparkSession, tables_dir: str, name: str = "user_
     """A gold table that is declared as SQL text, built, exported and published under its name."""
     lg = ledger(spark, tables_dir)
     return declared.build(GOLD_TABLES[name], {feed.silver_table: lg.silver(feed.name) for feed in FEEDS.values()}, _store(spark, tables_dir))
+
+
+def monthly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each starting month are active in each later month."""
+    return A.retention_cohorts(ledger(spark, tables_dir).fact_transactions)
+
+
+def status_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose status was corrected after their first row landed."""
+    lg = ledger(spark, tables_dir)
+    copies = []
+    for name, kind in (("deposit", "deposit"), ("withdrawals", "withdrawal")):
+        values = [clean.coerce_column(c, FEEDS[name].schema[c].dataType).alias(c) for c in ("id", "tx_status")]
+        copies.append(lg.landed(name).select(*INGEST_ORDER, *values, F.lit(kind).alias("transaction_type"), arrival_date().alias("arrival_date")))
+    return A.status_corrections(copies[0].unionByName(copies[1]))
+
+
+def dq_report_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of the landed rows of every feed and arrival day, from before they enter silver."""
+    lg = ledger(spark, tables_dir)
+    report = None
+    for name, feed in FEEDS.items():
+        rules = [r for r in quality.SILVER_RULES if r.table == feed.silver_table and r.kind != quality.COLUMN_EXISTS]
+        rows = clean.readable_values(lg.landed(name), feed).withColumn(daily.DAY, arrival_date())
+        part = quality.validate_days(rows, daily.DAY, rules).select(F.lit(name).alias("feed"), "*")
+        report = part if report is None else report.unionByName(part)
+    return _write_report(spark, tables_dir, report, "dq_report_by_arrival_day")

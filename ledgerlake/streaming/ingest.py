@@ -33,16 +33,14 @@ from ledgerlake.sources import tables
 from ledgerlake.sources.landing import position_batch, stream_landing
 
 
-
-
-
 def ingest_feed_batch(spark: SparkSession, batch: DataFrame, epoch: int, feed: Feed, silver_path: str) -> DataFrame:
     """Coerce one micro-batch of a feed and append its possible winners to the silver store."""
     coerced = clean.conform_to_schema(position_batch(batch, feed), feed.schema)
     return append_winners(spark, coerced.select(*INGEST_ORDER, *feed.columns), feed.keys, silver_path, epoch)
 
 
-def _run(query_builder, checkpoint: str):
+def run_available(query_builder, checkpoint: str) -> None:
+    """Run a stream over all files that it hasn't taken yet, then stop."""
     ensure_checkpoint_dir(query_builder._df.sparkSession)
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -59,7 +57,7 @@ def stream_silver(
     def each(batch: DataFrame, epoch: int) -> None:
         ingest_feed_batch(spark, batch, epoch, feed, silver_path)
 
-    _run(stream_landing(spark, base, feed, files_per_batch).writeStream.foreachBatch(each), checkpoint)
+    run_available(stream_landing(spark, base, feed, files_per_batch).writeStream.foreachBatch(each), checkpoint)
     return read_keyed(spark, silver_path, feed.keys, feed.columns)
 
 
@@ -88,7 +86,7 @@ def stream_facts(
             )
             write_batch(positioned, fact_path, epoch)
 
-        _run(
+        run_available(
             stream_landing(spark, base, feed, files_per_batch).writeStream.foreachBatch(each),
             f"{checkpoint_dir}/{feed_name}",
         )
@@ -131,7 +129,7 @@ def stream_dimension(
             spark.createDataFrame([(epoch,)], "day bigint"), f"{store_dir}/{dimension.COMMIT_LOG}", mode="append"
         )
 
-    _run(both.writeStream.foreachBatch(each), checkpoint)
+    run_available(both.writeStream.foreachBatch(each), checkpoint)
     done = dimension.committed_days(spark, store_dir)
     return dimension.read_state(spark, store_dir, done[-1]).dim if done else dimension.empty_state(spark).dim
 
@@ -158,7 +156,7 @@ def stream_last_logins(
         latest = logins.groupBy("user_id").agg(F.max("event_timestamp").alias("last_login"))
         write_batch(latest, updates_path, epoch)
 
-    _run(stream_landing(spark, base, feed, files_per_batch).writeStream.foreachBatch(each), checkpoint)
+    run_available(stream_landing(spark, base, feed, files_per_batch).writeStream.foreachBatch(each), checkpoint)
     events = read_keyed(spark, silver_path, feed.keys, feed.columns)
     return (
         events.where((F.col("event_name") == "login") & F.col("event_timestamp").isNotNull())
