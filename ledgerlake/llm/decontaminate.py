@@ -81,7 +81,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shorter item. One row per row of ``docs`` (doc_id, text): ``doc_id``,
     ``n_words``, ``n_hit`` and the sorted ``items`` whose passages occur. Null
     texts have no words. Repeated documents each get their row, repeated items
-    count once, and items without words never occur.
+    count once, and items without words never occur. What an item without an id
+    hits counts as well, though it isn't listed.
     """
     items = save_table(words_of(benchmark, "item_id").where("size(words) > 0").distinct())
     short = [row[0] for row in items.where(f"size(words) < {WINDOW}").select(F.size("words")).distinct().collect()]
@@ -110,7 +111,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = reduce(DataFrame.union, hits).distinct()
 
     # Extend each hit: the windows in which the aligned texts agree word by word.
-    both = aligned.join(suspects, "doc").join(send_if_small(items.withColumnRenamed("words", "item_words"), MOST_ITEMS), "item_id")
+    texts_of_items = send_if_small(items.toDF("item", "item_words"), MOST_ITEMS)
+    both = aligned.join(suspects, "doc").join(texts_of_items, F.col("item_id").eqNullSafe(F.col("item")))
     both = both.withColumn("wide", F.expr(f"least({WINDOW}, size(item_words))"))
     starts = F.expr("""
         filter(

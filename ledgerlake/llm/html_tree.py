@@ -20,10 +20,11 @@ EMPTY = frozenset("hr".split())
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    # Quotes matter only where a value begins; elsewhere they are plain characters.
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*)|[^>=])*)(?:>|\Z)",
     re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
 
 @dataclass(slots=True)
@@ -49,6 +50,7 @@ def parse(page: str) -> list[Node]:
     nodes = [Node("page", {}, -1, 0)]
     stack, text, places = [0], [], 0
     linked = False
+    endless = set()  # hidden elements that nothing closes from here on
     at = 0
 
     def flush() -> None:
@@ -77,7 +79,9 @@ def parse(page: str) -> list[Node]:
         tag = tag.lower()
         if tag in HIDDEN and not close:
             if not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+                end = tag not in endless and re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+                if not end:
+                    endless.add(tag)
                 if end or tag in ("script", "style"):
                     at = end.end() if end else len(page)
         elif tag == "a":

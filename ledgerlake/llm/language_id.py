@@ -23,10 +23,14 @@ from ledgerlake.llm.tables import map_columns, read_table
 # An endless word is taken in parts, so that it cannot widen a whole lattice.
 WORD = re.compile(r"[^\W\d_]{1,24}")
 UNKNOWN = "und"
-LONGEST_PIECE = 6
 BASE = np.uint64(0x100000001B3)
 
 
+def has_letter(word: str) -> bool:
+    """``WORD`` also finds signs such as ² and ½, which count as numbers."""
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
 @dataclass(frozen=True)
 class Training:
     """Bounds of the training sample: documents, and distinct words of each language."""
@@ -49,6 +53,7 @@ class Pieces:
     """A piece vocabulary that finds every piece of a word by hashing its letters."""
 
     def __init__(self, pieces: list[str]):
+        self.longest = max(map(len, pieces), default=1)
         self.hashes = np.unique(np.array([self.hash(piece) for piece in pieces], np.uint64))
 
     @staticmethod
@@ -73,7 +78,7 @@ class Lattice:
 
     def __init__(self, words: list[str], pieces: Pieces):
         self.marks, self.sizes = word_marks(words)
-        self.longest = min(LONGEST_PIECE, self.marks.shape[1])
+        self.longest = min(pieces.longest, self.marks.shape[1])
         self.found = [pieces.find(self.marks, size) for size in range(1, self.longest + 1)]
 
     def forward(self, table: np.ndarray) -> np.ndarray:
@@ -117,7 +122,7 @@ def public_pieces(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     raw = (model.id_to_piece(k).replace("▁", "^").lower() for k in range(model.get_piece_size()))
-    return sorted({piece for piece in raw if len(piece) <= LONGEST_PIECE and re.fullmatch(r"\^?[^\W\d_]*", piece) and piece})
+    return sorted({piece for piece in raw if re.fullmatch(r"\^?[^\W\d_]*", piece) and piece})
 
 
 @dataclass
@@ -166,7 +171,7 @@ class Scorer:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its probability for each text; ``und`` and 0 for a text without letters."""
-        words = [WORD.findall((text or "").lower()) for text in texts]
+        words = [[word for word in WORD.findall((text or "").lower()) if has_letter(word)] for text in texts]
         self.learn(words)
         out = []
         for own in words:

@@ -108,3 +108,11 @@ def test_pipeline_stages_take_odd_and_no_rows(spark, medium_tables, odd_docs):
                 assert out.columns == docs.columns and out.count() <= docs.count()
                 docs = out
         assert out.select("doc_id").distinct().count() == docs.count()
+
+
+def test_items_without_id_hit_but_are_not_listed(spark):
+    passage = prose(700, 12)
+    items = spark.createDataFrame([(None, passage), ("b", prose(701, 3))], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"x {passage} y"), (2, prose(701, 3)), (3, None)], "doc_id long, text string")
+    found = {row["doc_id"]: (row["n_hit"], row["items"]) for row in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {1: (12, []), 2: (3, ["b"]), 3: (0, [])}

@@ -180,6 +180,19 @@ def test_html_tree_mends_broken_markup():
     assert [line for node in nodes for _, line in node.texts] == ["a & b", "z", "onetwo three", "four", "x", "y"]
 
 
+def test_quotes_in_plain_attribute_values_end_nothing():
+    nodes = parse("<p title=it's>Hello, don't go</p><p class='a>b' id=\"c>d\">two</p><p data-x=\"open>three</p>" + "<svg>" * 20_000)
+    assert [(node.attributes, line) for node in nodes for _, line in node.texts] == [
+        ({"title": "it's"}, "Hello, don't go"), ({"class": "a>b", "id": "c>d"}, "two"), ({"data-x": '"open'}, "three"),
+    ]
+
+
+def test_texts_without_letters_have_no_language():
+    model = language_id.fit({"en": {"the": 3, "cat": 1}, "de": {"der": 3}}, ["^the", "^der", *"^abcdefghijklmnopqrstuvwxyz"], 2)
+    found = language_id.Scorer(model).predict(["² ½ ③ 12", "", None, "the m²", "der 3"])
+    assert [language for language, _ in found] == ["und", "und", "und", "en", "de"]
+
+
 def test_main_text_of_varied_pages(spark):
     # Made-up pages: each has an article among other parts.
     pages = [
