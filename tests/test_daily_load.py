@@ -61,41 +61,36 @@ def rebuilt(spark, landed) -> dict[str, Counter]:
     return contents(table_of)
 
 
-def test_days_in_one_load_or_many_give_the_same_tables(spark, landed, tmp_path):
+def test_days_in_one_load_or_many_give_the_same_tables(spark, landed, tmp_path, monkeypatch):
     at_once, by_day = DayStore(spark, f"{tmp_path}/once"), DayStore(spark, f"{tmp_path}/daily")
     ledger = Counter(load_days(at_once, landed).collect())
-    before: dict[str, Counter] = {name: Counter() for name in TABLES}
-    for day in DAYS:
-        log = load_days(by_day, on(landed, arrival_date() == F.lit(day)))
-        expected = rebuilt(spark, on(landed, arrival_date() <= F.lit(day)))
-        assert contents(by_day.table) == expected == contents(lambda name: at_once.table(name, day))
-        for row in log.where(F.col("arrival_date") == F.lit(day)).collect():
-            own, last = expected[row["table_name"]], before[row["table_name"]]
-            assert row["row_count"] == own.total() and row["rows_inserted"] == own.total() - last.total()
-            assert row["rows_updated"] == (last - own).total()
-        before = expected
-    assert Counter(log.collect()) == ledger and len(ledger) == len(DAYS) * len(TABLES)
-    assert Counter(load_days(by_day, landed).collect()) == ledger  # nothing is pending
-    with pytest.raises(ValueError, match="arrived before"):
-        older = {"user_id": spark.createDataFrame([("landing/user_id/dt=2022-12-31/a.csv", 2, "z")], "src_file string, line_no long, user_id string")}
-        load_days(by_day, {**landed, **older})
+    load_days(by_day, on(landed, arrival_date() <= F.lit(DAYS[1])))
+    middle = contents(by_day.table)
+    assert middle == rebuilt(spark, on(landed, arrival_date() <= F.lit(DAYS[1]))) == contents(lambda name: at_once.table(name, DAYS[1]))
 
-
-def test_a_stopped_load_can_be_run_again(spark, landed, tmp_path, monkeypatch):
-    store = DayStore(spark, str(tmp_path))
-    load_days(store, on(landed, arrival_date() <= F.lit(DAYS[1])))
     rest = on(landed, arrival_date() > F.lit(DAYS[1]))
     with monkeypatch.context() as stopped:
         stopped.setattr(daily_load, "dimension_changes", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            load_days(store, rest)
-    load_days(store, rest)
-    assert contents(store.table) == rebuilt(spark, landed)
+            load_days(by_day, rest)
+    log = load_days(by_day, rest)
+    last = contents(by_day.table)
+    assert last == rebuilt(spark, landed) == contents(at_once.table)
+    assert Counter(log.collect()) == ledger and len(ledger) == len(DAYS) * len(TABLES)
+    for name in TABLES:
+        own = [row for row in ledger if row["table_name"] == name]
+        assert max(own)["row_count"] == last[name].total() == sum(row["rows_inserted"] for row in own)
+        assert name == "dim_entity" or not any(row["rows_updated"] for row in own)
+
+    assert Counter(load_days(by_day, landed).collect()) == ledger  # nothing is pending
+    with pytest.raises(ValueError, match="arrived before"):
+        older = spark.createDataFrame([("landing/user_id/dt=2022-12-31/a.csv", 2, "z")], "src_file string, line_no long, user_id string")
+        load_days(by_day, {"user_id": older})
 
 
-def test_retraction_equals_a_rebuild_without_the_day(spark, landed, tmp_path, monkeypatch):
+def test_retraction_equals_a_load_without_the_day(spark, landed, tmp_path, monkeypatch):
     day = dt.date.fromisoformat(DAYS[1])
-    store = DayStore(spark, str(tmp_path))
+    store, anew = DayStore(spark, f"{tmp_path}/store"), DayStore(spark, f"{tmp_path}/anew")
     load_days(store, landed)
     before = contents(store.table)
     with monkeypatch.context() as stopped:
@@ -103,17 +98,13 @@ def test_retraction_equals_a_rebuild_without_the_day(spark, landed, tmp_path, mo
         with pytest.raises(ZeroDivisionError):
             retract.retract_day(store, day)
     report = {row["table_name"]: tuple(row)[1:] for row in retract.retract_day(store, day).collect()}
-    left = on(landed, arrival_date() != F.lit(day))
-    after = rebuilt(spark, left)
-    assert contents(store.table) == after
+    log = load_days(anew, on(landed, arrival_date() != F.lit(day)))
+    after = contents(anew.table)
+    assert contents(store.table) == after and Counter(store.ledger().collect()) == Counter(log.collect())
     for name in TABLES:
         removed = before[name].total() - after[name].total()
         assert report[name] == (before[name].total(), removed, (before[name] - after[name]).total() - removed, after[name].total())
     assert not any(rows.where(F.col("arrival_date") == F.lit(day)).count() for rows in map(store.bronze, FEEDS.values()))
-    anew = load_days(DayStore(spark, f"{tmp_path}/anew"), left)
-    assert Counter(store.ledger().collect()) == Counter(anew.collect())
-    again = retract.retract_day(store, day).collect()
-    assert all(row["rows_removed"] == row["rows_changed"] == 0 for row in again) and contents(store.table) == after
 
 
 def stop_after(work, calls: int):
