@@ -23,6 +23,9 @@ from ledgerlake.schemas import INGEST_ORDER, Feed
 # A quoted empty field is read as this marker and turned back into ''.
 EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
 
+# How much of a feed a micro-batch takes, unless a number of files is given.
+BYTES_PER_BATCH = 1024**3
+
 READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -59,7 +62,8 @@ def with_landing_position(df: DataFrame, first_line: int = 2) -> DataFrame:
     splits = df.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    positioned = df.join(splits.select("_path", "_block", "_offset", "_first"), ["_path", "_block"])
+    # One row per split, so it goes to every task and the landed rows stay where they were read.
+    positioned = df.join(F.broadcast(splits.select("_path", "_block", "_offset", "_first")), ["_path", "_block"])
     located = positioned.withColumns(
         {
             "src_file": F.concat(F.lit("landing/"), F.substring_index(F.col("_path"), "/landing/", -1)),
@@ -124,15 +128,17 @@ def read_landing(spark: SparkSession, base: str, feed: Feed, days=None) -> DataF
     return with_landing_position(_restore_empty(raw, feed.columns))
 
 
-def stream_landing(spark: SparkSession, base: str, feed: Feed, files_per_batch: int = 200) -> DataFrame:
+def stream_landing(spark: SparkSession, base: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """Landing files of one feed as a stream of text rows, oldest arrival first.
 
+    A micro-batch is measured by its volume, since landing files may be many and small.
     Line numbers need whole files, so they are added per micro-batch with
     ``position_batch`` (every file falls in exactly one micro-batch).
     """
+    size = ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     if len(feed.columns) == 1:
         lines = (
-            spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+            spark.readStream.option(*size)
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.csv")
             .text(feed_landing_path(base, feed))
@@ -144,7 +150,7 @@ def stream_landing(spark: SparkSession, base: str, feed: Feed, files_per_batch:
         )
     raw = (
         spark.readStream.options(**READ_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*size)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .schema(text_schema(feed))

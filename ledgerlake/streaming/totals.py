@@ -38,7 +38,7 @@ def changed_totals(added: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def stream_daily_totals(
-    spark: SparkSession, base: str, store_dir: str, checkpoint: str, lateness: dt.timedelta = LATENESS, files_per_batch: int = 200
+    spark: SparkSession, base: str, store_dir: str, checkpoint: str, lateness: dt.timedelta = LATENESS, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process all deposit files not yet taken; returns the stored totals.
 
