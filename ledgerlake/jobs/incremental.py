@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import clean
 from ledgerlake.schemas import INGEST_ORDER, SRC_FILE, WATERMARK, Feed
-from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.session import ensure_checkpoint_dir, new_store
 from ledgerlake.sources import tables
 from ledgerlake.sources.landed import arrival_date
 
@@ -94,21 +94,34 @@ def replay(
     """Outcome of loading every batch of ``rows`` in arrival order with the daily rule.
 
     ``rows`` are coerced rows with ``BATCH`` and ingest position (see
-    ``coerced_batches``). Each round's watermark table is checkpointed, so
-    the lineage stays one round deep.
+    ``coerced_batches``). The rounds see keys and times only, which are coerced
+    once and stored. Of rows whose key no other row has, the latest of each
+    batch settles the marks, so that a round passes over repeated keys alone.
+    Each round's watermark table is checkpointed, so the lineage stays one
+    round deep.
     """
     ensure_checkpoint_dir(spark)
-    # Coerced once: every round reads the checkpointed rows instead of
-    # parsing the landed text again.
-    rows = rows.checkpoint()
-    batches = rows.select(BATCH).distinct().checkpoint()
+    path = f"{new_store(spark)}/times"
+    tables.write_table(rows.select(BATCH, *INGEST_ORDER, *{*keys, "event_timestamp"}), path)
+    times = tables.read_table(spark, path)
+    per_key = times.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(F.col(BATCH), F.col("event_timestamp").alias("_at"))).alias("_row")
+    )
+    alone = per_key.where("_n = 1").groupBy(f"_row.{BATCH}").agg(F.max("_row._at").alias("event_timestamp")).checkpoint()
+    shared = per_key.where("_n > 1").select(*keys)
+    repeated = times.join(shared, clean.same_key(times, shared, keys), "left_semi").checkpoint()
+
+    def appended_times(marks: DataFrame) -> DataFrame:
+        latest = alone.join(marks, BATCH, "left").where(_candidate(F.col("event_timestamp"), F.col("mark_before"), lookback))
+        return _appended(repeated, marks, keys, lookback).select(BATCH, "event_timestamp").union(latest.select(BATCH, "event_timestamp"))
+
+    batches = times.select(BATCH).distinct().checkpoint()
     marks = batches.select(BATCH, F.lit(None).cast("timestamp").alias("mark_before")).checkpoint()
     # Each round settles the mark of one more batch at least, so this always ends.
     rounds, changed = 0, 1
     while changed:
         rounds += 1
-        appended = _appended(rows, marks, keys, lookback)
-        new_marks = _marks_from(appended, batches).checkpoint()
+        new_marks = _marks_from(appended_times(marks), batches).checkpoint()
         changed = (
             new_marks.alias("n")
             .join(marks.alias("o"), BATCH)
@@ -116,15 +129,14 @@ def replay(
             .count()
         )
         marks = new_marks
-    appended = _appended(rows, marks, keys, lookback)
     history = marks.join(
-        appended.groupBy(BATCH).agg(F.max("event_timestamp").alias("batch_max")), BATCH, "left"
+        appended_times(marks).groupBy(BATCH).agg(F.max("event_timestamp").alias("batch_max")), BATCH, "left"
     ).select(
         BATCH,
         "mark_before",
         F.greatest(F.col("mark_before"), F.col("batch_max")).alias("mark_after"),
     )
-    return Replay(appended, history, rounds)
+    return Replay(_appended(rows, marks, keys, lookback), history, rounds)
 
 
 def final_watermark(history: DataFrame, dataset: str) -> DataFrame:
