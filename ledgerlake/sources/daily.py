@@ -26,8 +26,12 @@ def read_loads(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def write_load(rows: DataFrame, path: str, load: str) -> None:
-    """Write the rows of one load, in place of what an earlier run of it has written."""
-    tables.write_table(rows.hint("rebalance", DAY).sortWithinPartitions(DAY), f"{path}/{LOAD}={load}")
+    """Write the rows of one load, in place of what an earlier run of it has written.
+
+    Each task sorts its own rows by day, which lets readers skip most of a file
+    without a shuffle of the table.
+    """
+    tables.write_table(rows.sortWithinPartitions(DAY), f"{path}/{LOAD}={load}")
 
 
 def keep_rows(stored: DataFrame, kept: DataFrame, path: str) -> None:
@@ -40,7 +44,7 @@ def keep_rows(stored: DataFrame, kept: DataFrame, path: str) -> None:
     changed = {row[LOAD]: row["left"] for row in counts.where("left IS NULL OR left < n").collect()}
     if any(changed.values()):
         rows = kept.where(F.col(LOAD).isin([load for load, left in changed.items() if left]))
-        tables.write_table(rows.hint("rebalance", LOAD, DAY).sortWithinPartitions(LOAD, DAY), path, partition_by=[LOAD])
+        tables.write_table(rows.sortWithinPartitions(LOAD, DAY), path, partition_by=[LOAD])
     for load, left in changed.items():
         if not left:
             tables.write_table(stored.sparkSession.createDataFrame([], stored.drop(LOAD).schema), f"{path}/{LOAD}={load}")
