@@ -78,9 +78,9 @@ def facts_by_day(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def first_rows(landed: DataFrame, feed: Feed) -> DataFrame:
-    """The first landed row per key, coerced, with its arrival day."""
-    return clean.first_landed(landed, feed).select(*feed.columns, arrival_date().alias(DAY))
+def first_rows(landed: DataFrame, feed: Feed, wanted: DataFrame | None = None) -> DataFrame:
+    """The first landed row per key (of those in ``wanted``, if given), coerced, with its arrival day."""
+    return clean.first_landed(landed, feed, wanted).select(*feed.columns, arrival_date().alias(DAY))
 
 
 def load_days(store: DayStore, landed: dict[str, DataFrame]) -> DataFrame:

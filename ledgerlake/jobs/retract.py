@@ -67,9 +67,8 @@ def plan_retraction(store: DayStore, day: dt.date, notes: Notes) -> None:
     for name, feed in FEEDS.items():
         silver = store.silver(feed)
         old[name] = notes.write(f"old/{name}", silver.where(that_day).drop(LOAD))
-        following = first_rows(store.bronze(feed).where(F.col(DAY) > F.lit(day)), feed)
-        gone = old[name].select(*feed.keys)
-        new[name] = notes.write(f"new/{name}", following.join(gone, same_key(following, gone, feed.keys), "left_semi"))
+        later, gone = store.bronze(feed).where(F.col(DAY) > F.lit(day)), old[name].select(*feed.keys)
+        new[name] = notes.write(f"new/{name}", first_rows(later, feed, gone))
         after[name] = silver.where(~that_day).drop(LOAD).unionByName(new[name])
         reports.append(_difference(feed.silver_table, feed.keys, silver, old[name], new[name]))
     old_facts = facts_by_day(old["deposit"], old["withdrawals"])
