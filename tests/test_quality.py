@@ -81,4 +81,4 @@ def test_failing_rows_read_a_table_as_often_for_many_rules_as_for_few(deposits):
 
     unique = Q.Rule("silver_deposit", Q.UNIQUE, "id")
     not_null = [Q.Rule("silver_deposit", Q.NOT_NULL, column) for column in deposits.columns]
-    assert scans([unique, *not_null]) == scans([unique, not_null[0]]) == 3
+    assert scans([unique, *not_null]) == scans([unique, not_null[0]]) == 2
