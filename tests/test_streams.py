@@ -8,6 +8,7 @@ import os
 from ledgerlake.jobs.keyed import EPOCH
 from ledgerlake.schemas import FEEDS
 from ledgerlake.sources import tables
+from ledgerlake.sources.landing import stream_landing
 from ledgerlake.streaming import ingest
 
 
@@ -59,3 +60,16 @@ def test_last_logins_and_facts_of_many_files(spark, tmp_path):
     facts = ingest.stream_facts(spark, str(tmp_path), f"{tmp_path}/facts", f"{tmp_path}/checkpoints")
     assert facts.count() == 210
     assert batches(spark, tmp_path / "facts" / "silver_withdrawals") == 1
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(80):
+        day = dt.date(2023, 1, 1) + dt.timedelta(days=i)
+        land(tmp_path, "deposit", day, [f"{i},{day} 10:00:00,u1,5.0,mxn,complete"], 1_600_000_000 + i)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list landing files")
+    stream_landing(spark, str(tmp_path), FEEDS["deposit"])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 80
