@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+
 from ledgerlake.schemas import FACT_TRANSACTIONS
 from ledgerlake.sources import tables
 
@@ -39,3 +41,12 @@ def test_publish_twice_leaves_one_copy(spark, tmp_path):
     again = tables.publish(df, "published_facts_test", str(tmp_path / "pub"))
     assert first == again.count() == len(ROWS)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_tables_and_exports_are_compressed(spark, tmp_path):
+    df = spark.createDataFrame(ROWS, FACT_TRANSACTIONS).coalesce(1)
+    tables.write_table(df, str(tmp_path / "t"))
+    (file,) = (tmp_path / "t").glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+    tables.export_csv(df, str(tmp_path / "export"))
+    assert list((tmp_path / "export").glob("*.csv.gz"))
