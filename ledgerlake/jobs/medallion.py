@@ -5,7 +5,7 @@ copy: bronze, silver, the fact table, the entity dimension and the
 calendar. Later steps read the tables earlier steps wrote, so every step
 starts from stored files. Row counts come from observations on the writes.
 Silver and gold tables are also exported as headed CSV, and gold tables are
-published by name for SQL users. A run stopped part-way and started again
+published by name for SQL users, who read the stored files themselves. A run stopped part-way and started again
 ends in the same state, since every write replaces its table.
 """
 
@@ -70,6 +70,6 @@ def refresh_all(
         for name, df in gold.items():
             tables.export_csv(df, f"{store_dir}/export/{name}")
     if publish_prefix is not None:
-        for name, df in gold.items():
-            tables.publish(df, f"{publish_prefix}{name}", f"{store_dir}/published/{name}", fmt)
+        for name in gold:
+            tables.register(spark, f"{publish_prefix}{name}", f"{store_dir}/gold/{name}", fmt)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

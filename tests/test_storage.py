@@ -43,6 +43,15 @@ def test_publish_twice_leaves_one_copy(spark, tmp_path):
     assert sorted(map(repr, again.collect())) == sorted(map(repr, df.collect()))
 
 
+def test_registered_table_is_the_stored_one(spark, tmp_path):
+    path = tmp_path / "gold"
+    for rows in (ROWS, ROWS[:1]):  # the second time an older table has the name
+        tables.write_table(spark.createDataFrame(rows, FACT_TRANSACTIONS), str(path))
+        named = tables.register(spark, "registered_facts_test", str(path))
+        assert sorted(map(repr, named.collect())) == sorted(map(repr, spark.createDataFrame(rows, FACT_TRANSACTIONS).collect()))
+        assert all(str(path) in file for file in named.inputFiles())
+
+
 def test_tables_and_exports_are_compressed(spark, tmp_path):
     df = spark.createDataFrame(ROWS, FACT_TRANSACTIONS).coalesce(1)
     tables.write_table(df, str(tmp_path / "t"))
