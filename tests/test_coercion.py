@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import to_amount, to_instant, to_text, to_whole_number
@@ -69,6 +70,10 @@ TIMES = [
     ("2020-01-02 24:00:00", None),
     ("2020-01-02 10:00:60", None),
     ("2020-01-02Z", None),
+    ("2020-01-02 10:00:00\n", None),
+    ("2020-01-02 10:00:00.1234567", dt.datetime(2020, 1, 2, 10, 0, 0, 123456)),
+    ("2020-01-02 10:00:00+17:59", dt.datetime(2020, 1, 1, 16, 1)),
+    ("2020-01-02 10:00:00-23:59", dt.datetime(2020, 1, 3, 9, 59)),
 ]
 
 
@@ -102,6 +107,17 @@ def test_instants(spark):
     assert got == [w for _, w in TIMES]
 
 
+def test_instants_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = _apply(spark, [v for v, _ in TIMES], lambda c: F.unix_micros(to_instant(c)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    epoch = dt.datetime(1970, 1, 1)
+    assert got == [w and (w - epoch) // dt.timedelta(microseconds=1) for _, w in TIMES]
+
+
 def test_conform_fails_on_missing_or_unsupported_columns(spark):
     df = spark.createDataFrame([("1",)], "id string")
     with pytest.raises(clean.SchemaMismatch):
