@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.shingles import MIX, mix, run_hashes, word_hashes
-from ledgerlake.llm.tables import map_columns, read_table, save_table
+from ledgerlake.llm.tables import map_columns, read_table, save_table, send_if_small
 
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 24, 5
-PIVOTS = 8
+PARITY_BITS = 256
+MOST_SENT = 2_000_000
 ROUNDING = 1e-6
 
 
@@ -146,35 +147,24 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (bucket, node, root) of the buckets that hold texts of more than one group."""
-    own = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    """Members (bucket, node, crowd, root, alone) of the buckets that hold texts of more than one group."""
+    own = members.join(groups, "node", "left").select(
+        "bucket", "node", "crowd", F.coalesce("root", "node").alias("root"), F.col("root").isNull().alias("alone")
+    )
     mixed = own.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return save_table(own.join(mixed.select("bucket"), "bucket"))
 
 
-def pivot_pairs(own: DataFrame, number: int) -> DataFrame:
-    """Every member of a bucket with the same ``PIVOTS`` others, which differ from round to round."""
-    member = F.struct("node", "root")
-    pivots = own.groupBy("bucket").agg(
-        F.array(*(F.min_by(member, F.xxhash64("node", F.lit(PIVOTS * number + k))) for k in range(PIVOTS))).alias("pivots")
-    )
-    others = F.filter("pivots", lambda other: other["root"] != F.col("root")).alias("others")
-    # The buckets of a group mostly name the same pivots: those of each node are merged before pairs are made.
-    near = own.join(pivots, "bucket").select("node", others).groupBy("node").agg(
-        F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-    )
-    return near.select("node", F.explode("others.node").alias("other"))
-
+def pivot_pairs(own: DataFrame) -> DataFrame:
+    """Every text without a link, with the most crowded such text of each of its buckets.
 
-def through_first(links: DataFrame) -> DataFrame:
-    """Fewer links that connect the same texts: each text ``a`` keeps only the first of its pivots ``b``.
-
-    That pivot is linked to the others instead. These links are the same for
-    most texts of a group, so about one link a text is left.
+    The text that meets most others is the one they were copied from, or close
+    to it. The buckets of a group mostly name the same one, which is similar to
+    nearly every text that is similar to any.
     """
-    own = links.groupBy("a").agg(F.min("b").alias("first"), F.collect_set("b").alias("others"))
-    kept = own.select("a", F.col("first").alias("b"))
-    return kept.union(own.select("first", F.explode("others").alias("b")).where("first <> b")).distinct()
+    alone = own.where("alone")
+    pivots = alone.groupBy("bucket").agg(F.max(F.struct("crowd", "node")).alias("pivot")).select("bucket", F.col("pivot.node").alias("other"))
+    return alone.join(pivots, "bucket").where("node <> other").select("node", "other")
 
 
 def rare_pairs(own: DataFrame, bags: DataFrame) -> DataFrame:
@@ -186,21 +176,30 @@ def rare_pairs(own: DataFrame, bags: DataFrame) -> DataFrame:
     shorter one among the first ninth. Joining these few shingles therefore loses
     no similar pair, while what many texts share comes too late to bring them
     together.
+
+    The pairs left must also agree in most of their parity bits: each shingle
+    that only one of two texts has changes one bit, so the bits that differ are
+    never more than the shingles that do.
     """
     def work(nodes: list, roots: list, found: list) -> dict:
-        runs = [mark_copies(np.frombuffer(bag, np.uint64)).view(np.int64) for bag in found]
-        return {"node": nodes, "root": roots, "size": [len(text) for text in runs], "runs": runs}
+        runs = [mark_copies(np.frombuffer(bag, np.uint64)) for bag in found]
+        odd = [np.bincount((text % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2 for text in runs]
+        return {
+            "node": nodes, "root": roots, "size": [len(text) for text in runs], "runs": [text.view(np.int64) for text in runs],
+            "parity": [np.packbits(bits.astype(bool)).view(np.int64) for bits in odd],
+        }
 
     texts = own.select("node", "root").distinct().join(bags, "node")
-    runs = map_columns(texts, ["node", "root", "bag"], work, "node long, root long, size long, runs array<long>")
-    runs = save_table(runs.select("node", "root", "size", F.explode("runs").alias("run")))
+    texts = save_table(map_columns(texts, ["node", "root", "bag"], work, "node long, root long, size long, runs array<long>, parity array<long>"))
+    runs = texts.select("node", "root", "size", F.explode("runs").alias("run"))
     common = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     text = Window.partitionBy("node")
     # Shingles of one text only come first in the order; they are counted, not kept.
     after = F.count("*").over(text) - F.row_number().over(text.orderBy("n", "run")) + 1
     rare = runs.join(common, "run").withColumn("after", after).where(F.col("after") >= SIMILAR * F.col("size") - ROUNDING)
     early = F.col("after") >= 2 * SIMILAR / (1 + SIMILAR) * F.col("size") - ROUNDING
-    rare = save_table(rare.select("run", "node", "root", "size", "after", early.alias("early")))
+    rare = rare.select("run", "node", "root", "size", "after", early.alias("early"))
+    rare = save_table(rare.join(texts.select("node", "parity"), "node"))
 
     # Texts of the largest group at a shingle meet only those of other groups, so no group is compared with itself.
     largest = rare.groupBy("run", "root").agg(F.count("*").alias("n"), F.max("early").alias("early")).groupBy("run").agg(
@@ -209,9 +208,13 @@ def rare_pairs(own: DataFrame, bags: DataFrame) -> DataFrame:
     rare = rare.join(largest, "run")
     short = rare.where("early").withColumn("side", F.explode(F.expr("IF(root = largest, array(0), array(1, 2))")))
     long = rare.withColumn("side", F.explode(F.expr("IF(root = largest, array(1), array(0, 2))")))
-    long = long.select("run", "side", *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "size", "after")))
+    long = long.select("run", "side", *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "size", "after", "parity")))
     enough = SIMILAR * (F.col("size") + F.col("other_size")) <= (1 + SIMILAR) * F.least("after", "other_after") + ROUNDING
-    pairs = short.join(long, ["run", "side"]).where((F.col("root") != F.col("other_root")) & (F.col("size") <= F.col("other_size")) & enough)
+    differ = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_BITS // 64))
+    close = (1 + SIMILAR) * differ <= (1 - SIMILAR) * (F.col("size") + F.col("other_size")) + ROUNDING
+    pairs = short.join(long, ["run", "side"]).where(
+        (F.col("root") != F.col("other_root")) & (F.col("size") <= F.col("other_size")) & enough & close
+    )
     return pairs.select("node", F.col("other_node").alias("other"))
 
 
@@ -219,27 +222,26 @@ def group_texts(members: DataFrame, bags: DataFrame) -> DataFrame:
     """Components of documents that share a bucket and are similar, as (node, root).
 
     Rounds of pivots join large groups with work that grows with the members and
-    not with their pairs. Once fewer than one in ten pivot pairs is similar, all
+    not with their pairs. Once no more than one in ten pivot pairs is similar, all
     pairs that can still be similar are compared, so no link is lost.
     """
-    links, number, all_left = None, 0, False
+    links, all_left = None, False
     groups = members.select("node", F.col("node").alias("root")).limit(0)
     while True:
         own = open_members(members, groups)
         if own.isEmpty():
             return groups
-        pairs = rare_pairs(own, bags) if all_left else pivot_pairs(own, number)
+        pairs = rare_pairs(own, bags) if all_left else pivot_pairs(own)
         pairs = pairs.groupBy(F.least("node", "other"), F.greatest("node", "other")).agg(F.min(F.struct("node", "other")).alias("pair"))
         pairs = save_table(pairs.select(F.col("pair.node").alias("a"), F.col("pair.other").alias("b")))
         found = save_table(verified(pairs, bags))
         similar = found.count()
         if similar:
-            found = found if all_left else save_table(through_first(found))
             links = found if links is None else links.union(found)
             groups = components(links)
         if all_left:
             return groups
-        number, all_left = number + 1, 10 * similar < pairs.count()
+        all_left = 10 * similar <= pairs.count()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -252,9 +254,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Written, so that the join with all copies below can split a text that very many documents share.
     contents = save_table(signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     buckets = contents.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = save_table(buckets.join(shared, "bucket").select("bucket", "node"))
-    nodes = members.select(F.col("node").alias("doc_id")).distinct()
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowd = F.sum("n").over(Window.partitionBy("node")).alias("crowd")
+    members = save_table(buckets.join(shared, "bucket").select("bucket", "node", crowd))
+    # Few texts have a bucket in common with others: their ids go to the documents, so that no other text is moved.
+    nodes = send_if_small(save_table(members.select(F.col("node").alias("doc_id")).distinct()), MOST_SENT)
     bags = save_table(shingle_bags(docs.select("doc_id", "text").join(nodes, "doc_id")).dropDuplicates(["node"]))
     groups = group_texts(members, bags)
     copies = signed.select("doc_id", "content").join(contents.select("content", "node"), "content")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -68,6 +69,24 @@ def test_groups_match_exhaustive_comparison(spark, medium_tables, odd_docs):
         assert found == {doc: find(doc) for doc in bags}
 
 
+def test_large_groups_need_few_comparisons(spark, monkeypatch):
+    # Copies of one text with up to 20 words replaced: many overlaps lie just below the limit.
+    rows, words = [], prose(800, 300).split()
+    for k in range(400):
+        places = random.Random(k).sample(range(300), k % 21)
+        rows.append((k, " ".join(f"new{k}" if at in places else word for at, word in enumerate(words))))
+    compared, verified = [], near_duplicates.verified
+
+    def counted(pairs, bags):
+        compared.append(pairs.count())
+        return verified(pairs, bags)
+
+    monkeypatch.setattr(near_duplicates, "verified", counted)
+    groups = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.where("group_id = 0").count() > 100
+    assert sum(compared) < 8 * len(rows), compared
+
+
 def test_chains_of_links_become_one_group(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 101)], "a long, b long")
     roots = {row["node"]: row["root"] for row in near_duplicates.components(links).collect()}
