@@ -8,6 +8,8 @@ tables, never doubled ones.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ def land_feed(spark: SparkSession, base: str, feed_name: str, bronze_dir: str, f
 
 def land_feeds(spark: SparkSession, base: str, bronze_dir: str, fmt: str = tables.DEFAULT_FORMAT) -> DataFrame:
     """Land all five feeds; one summary row per feed and landing file with its row count."""
+    # All feeds at once: while one is listed, or waits for its last tasks, others use the free cores.
+    with ThreadPoolExecutor(len(FEEDS)) as pool:
+        landed = list(pool.map(lambda name: land_feed(spark, base, name, bronze_dir, fmt), FEEDS))
     out = None
-    for name in FEEDS:
-        bronze, _ = land_feed(spark, base, name, bronze_dir, fmt)
+    for name, (bronze, _) in zip(FEEDS, landed):
         part = bronze.groupBy("src_file").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("feed"), "src_file", "row_count"
         )

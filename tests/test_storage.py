@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 import pyarrow.parquet as pq
 
-from ledgerlake.schemas import FACT_TRANSACTIONS
+from ledgerlake.jobs import landing
+from ledgerlake.schemas import FACT_TRANSACTIONS, FEEDS
 from ledgerlake.sources import tables
 
 ROWS = [
@@ -59,3 +61,21 @@ def test_tables_and_exports_are_compressed(spark, tmp_path):
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
     tables.export_csv(df, str(tmp_path / "export"))
     assert list((tmp_path / "export").glob("*.csv.gz"))
+
+
+def test_feeds_land_side_by_side(spark, tmp_path, monkeypatch):
+    files = {}
+    for rows, (name, feed) in enumerate(FEEDS.items(), 1):
+        files[name] = f"landing/{feed.landing_folder}/dt=2023-01-01/batch-000.csv"
+        lines = [",".join(feed.columns)] + [",".join("1" for _ in feed.columns)] * rows
+        (tmp_path / files[name]).parent.mkdir(parents=True)
+        (tmp_path / files[name]).write_text("\n".join(lines) + "\n")
+    together, land_feed = Barrier(len(FEEDS), timeout=20), landing.land_feed
+
+    def land_with_others(*args):
+        together.wait()
+        return land_feed(*args)
+
+    monkeypatch.setattr(landing, "land_feed", land_with_others)
+    landed = landing.land_feeds(spark, str(tmp_path), str(tmp_path / "bronze")).collect()
+    assert sorted(map(tuple, landed)) == sorted((name, files[name], rows) for rows, name in enumerate(FEEDS, 1))
